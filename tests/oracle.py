@@ -1,0 +1,48 @@
+"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+
+TABLES = ("page", "pagelinks", "articles", "cluster_labels", "topic_mixtures", "namespaces")
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(value, digits: int):
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return round(value, digits) + 0.0
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v, digits) for v in value)
+    if hasattr(value, "tolist"):
+        return _norm(value.tolist(), digits)
+    return value
+
+
+def rows_of_spark(df, digits: int = 6) -> list:
+    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+
+
+def rows_of_duck(con, sql: str, digits: int = 6) -> list:
+    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def assert_same(df, con, sql: str, digits: int = 6) -> None:
+    got = rows_of_spark(df, digits)
+    want = rows_of_duck(con, sql, digits)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for g, w in zip(got, want):
+        assert g == w, f"{g} != {w}"
