@@ -103,7 +103,16 @@ def title_catalog(pages: DataFrame, links: DataFrame) -> DataFrame:
     """One row per title known on the page side, with everything the lookups need.
 
     ``pages`` are filtered namespace-0 pages (:func:`filter_pages`), ``links`` the
-    namespace-0 link rows (:func:`filter_links`).  Columns:
+    namespace-0 link rows (:func:`filter_links`).  See :func:`title_catalog_from_map`.
+    """
+    _, redirects = split_redirects(pages)
+    return title_catalog_from_map(pages, redirect_map(links, redirects))
+
+
+def title_catalog_from_map(pages: DataFrame, red_map: DataFrame) -> DataFrame:
+    """The title catalog from pages and a redirect link map (:func:`redirect_map`).
+
+    Columns:
 
     * ``title``
     * ``article_id`` -- id of the article with this title (smallest id if several)
@@ -118,7 +127,7 @@ def title_catalog(pages: DataFrame, links: DataFrame) -> DataFrame:
     art = articles.select(F.col("page_title").alias("title"), F.col("page_id").alias("article_id"))
     red_titles = redirects.select(F.col("page_title").alias("title")).distinct()
 
-    targets = (redirect_map(links, redirects)
+    targets = (red_map
                .groupBy(F.col("page_title").alias("title"))
                .agg(F.count_distinct("target_title").alias("redirect_targets"),
                     F.min("target_title").alias("target_title")))
