@@ -124,3 +124,11 @@ ab AS (SELECT l.page_id AS i, s.c,
 s AS (SELECT CASE WHEN c = 1 THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s FROM ab)
 SELECT (SELECT count(*) FROM lab) AS points,
        CASE WHEN (SELECT count(*) FROM sizes) < 2 THEN NULL ELSE (SELECT avg(s) FROM s) END AS silhouette"""
+
+# The XML dump reader returns the articles unchanged, revision times cut to the second.
+READ_ARTICLE_DUMP_SQL = """
+SELECT page_id, ns, title, redirect_title, revision_id,
+       CAST(date_trunc('second', rev_timestamp) AS TIMESTAMP) AS rev_timestamp, text
+FROM articles"""
+
+UNION_RESULT_PARTS_SQL = "SELECT run, page_id, cluster FROM cluster_labels"

@@ -124,3 +124,13 @@ cls AS (
 names(outcome) AS (VALUES ('direct'), ('redirect'), ('quoted'), ('double_redirect'), ('ambiguous_redirect'),
                           ('broken_redirect'), ('missing'))
 SELECT names.outcome, (SELECT count(*) FROM cls WHERE cls.outcome = names.outcome) AS links FROM names"""
+
+STREAM_INLINK_COUNTS_SQL = LINK_RESOLUTION_CTES + "SELECT dst, count(*) AS inlinks FROM e GROUP BY dst"
+
+# The dump readers return the dumped table unchanged, as a multiset.
+READ_PAGE_DUMP_SQL = """
+SELECT page_id, page_namespace, page_title, page_restrictions, page_is_redirect, page_is_new, page_random,
+       page_touched, page_links_updated, page_latest, page_len, page_content_model, page_lang
+FROM page"""
+
+READ_PAGELINKS_DUMP_SQL = "SELECT pl_from, pl_namespace, pl_title, pl_from_namespace FROM pagelinks"
