@@ -32,14 +32,22 @@ ARTICLE = "article"
 REDIRECT = "redirect"
 
 
+def namespace_pages(page: DataFrame, namespace: int = 0) -> DataFrame:
+    """Pages of one namespace, ``page_id, page_title, page_is_redirect, page_len``, repeats not removed.
+
+    Enough for lookups: semi-joins, ``min`` and distinct counts give the same
+    answer whether or not a page row is repeated, so no shuffle is spent on it.
+    """
+    return (page.where(F.col("page_namespace") == namespace)
+            .select("page_id", "page_title", "page_is_redirect", "page_len"))
+
+
 def filter_pages(page: DataFrame, namespace: int = 0) -> DataFrame:
     """Pages of one namespace: ``page_id, page_title, page_is_redirect, page_len``.
 
-    Identical repeated page rows count once (one row per ``page_id``).
+    Identical repeated page rows count once (rows with the same id are copies).
     """
-    return (page.where(F.col("page_namespace") == namespace)
-            .select("page_id", "page_title", "page_is_redirect", "page_len")
-            .dropDuplicates(["page_id"]))
+    return namespace_pages(page, namespace).distinct()
 
 
 def split_redirects(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -207,11 +215,15 @@ class LinkGraph:
     """
 
     def __init__(self, page: DataFrame, pagelinks: DataFrame, namespace: int = 0):
+        # Distinct page rows, for outputs that list pages.
         self.pages = filter_pages(page, namespace)
         self.article_pages, self.redirect_pages = split_redirects(self.pages)
+        # Repeats left in, for lookups that are not affected by them.
+        lookup_pages = namespace_pages(page, namespace)
+        lookup_articles, _ = split_redirects(lookup_pages)
         self.links = filter_links(pagelinks, namespace)
-        self.article_links = links_from_articles(self.links, self.article_pages)
-        self.catalog = title_catalog(self.pages, self.links)
+        self.article_links = links_from_articles(self.links, lookup_articles)
+        self.catalog = title_catalog(lookup_pages, self.links)
 
     @property
     def redirect_map(self) -> DataFrame:
