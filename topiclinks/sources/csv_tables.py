@@ -1,8 +1,9 @@
 """Headed CSV stage tables, edge lists and per-run result parts.
 
 One CSV dialect throughout: UTF-8, header line, fields with commas, quotes or
-line breaks quoted with doubled quotes, backslash not special, empty string
-quoted and null unquoted, so a title ``NULL`` stays a string.
+line breaks quoted with doubled quotes, backslash not special, nulls as empty
+fields, so a title ``NULL`` stays a string.  An empty string reads back as null
+(Spark's reader does not tell the two apart); titles are never empty.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 EDGE_SCHEMA = "from_page_id bigint, to_page_id bigint"
 WEIGHTED_EDGE_SCHEMA = "from_page_id bigint, to_page_id bigint, sims double"
