@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from topiclinks.operators import clustering, graph, links
+from topiclinks.operators.skew import hot_keys
 
 PAGE_SCHEMA = "page_id bigint, page_namespace int, page_title string, page_is_redirect int, page_len bigint"
 LINK_SCHEMA = "pl_from bigint, pl_namespace int, pl_title string, pl_from_namespace int"
@@ -105,3 +106,23 @@ def test_inlink_lists_keep_repeats(spark):
     assert lists["B"] == [1, 2]
     total = graph.inlink_lists(g.article_links).select(F.sum(F.size("srcs"))).first()[0]
     assert total == g.article_links.count()
+
+
+def test_chunked_inlink_lists_concatenate_to_full_lists(spark):
+    rows = [(i, "Hub") for i in range(1, 40)] + [(i, "Hub") for i in range(5, 9)] + [(3, "Other")]
+    df = spark.createDataFrame(rows, "pl_from bigint, pl_title string")
+    full = {r.pl_title: r.srcs for r in graph.inlink_lists(df).collect()}
+    chunks = {}
+    for r in graph.inlink_lists(df, id_span=10).orderBy("pl_title", "chunk").collect():
+        assert len(set(r.srcs)) <= 10
+        chunks.setdefault(r.pl_title, []).extend(r.srcs)
+    assert chunks == full
+
+
+def test_hot_titles_resolve_like_the_plain_join(spark):
+    page, pagelinks = _tables(spark)
+    g = links.LinkGraph(page, pagelinks)
+    plain = sorted(map(tuple, links.resolve(g.article_links, g.catalog).collect()), key=repr)
+    split = sorted(map(tuple, links.resolve(g.article_links, g.catalog, hot_rows=2).collect()), key=repr)
+    assert split == plain
+    assert sorted(r.pl_title for r in hot_keys(g.article_links, "pl_title", 2).collect()) == ["B"]

@@ -21,15 +21,27 @@ def with_weight(edges: DataFrame, weight: float = 1.0, src: str = "src", dst: st
 
 def induced_subgraph(edges: DataFrame, vertices: DataFrame, id_col: str = "page_id") -> DataFrame:
     """Edges whose both ends are in ``vertices`` (repeats and self-loops kept)."""
-    v = vertices.select(F.col(id_col)).distinct()
+    # No distinct(): repeats on the right of a semi-join change nothing, and a plain
+    # shuffle there lets adaptive execution split a hub target's partition.
+    v = vertices.select(F.col(id_col))
     return (edges.join(v.withColumnRenamed(id_col, "src"), "src", "left_semi")
             .join(v.withColumnRenamed(id_col, "dst"), "dst", "left_semi")
             .select("src", "dst"))
 
 
-def inlink_lists(article_links: DataFrame) -> DataFrame:
-    """``pl_title, srcs``: all linking article ids per target title, ascending, repeats kept."""
-    return (article_links.groupBy("pl_title")
+def inlink_lists(article_links: DataFrame, id_span: int | None = None) -> DataFrame:
+    """``pl_title, srcs``: all linking article ids per target title, ascending, repeats kept.
+
+    One row per title puts a hub title's whole in-link list in one row.  With
+    ``id_span`` the lists are cut by source-id range instead -- ``pl_title, chunk,
+    srcs`` with ``chunk = pl_from div id_span`` -- so no row holds more than
+    ``id_span`` distinct ids; concatenating a title's chunks in chunk order gives
+    the full list.
+    """
+    if id_span is None:
+        return (article_links.groupBy("pl_title")
+                .agg(F.sort_array(F.collect_list("pl_from")).alias("srcs")))
+    return (article_links.groupBy("pl_title", F.floor(F.col("pl_from") / id_span).alias("chunk"))
             .agg(F.sort_array(F.collect_list("pl_from")).alias("srcs")))
 
 
@@ -150,7 +162,9 @@ def approx_distinct_linkers(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def wanted_titles(article_links: DataFrame, pages: DataFrame) -> DataFrame:
     """Red links: ``pl_title, links, linking_pages`` for titles no namespace-0 page has."""
-    known = pages.select(F.col("page_title").alias("pl_title")).distinct()
-    return (article_links.join(known, "pl_title", "left_anti")
-            .groupBy("pl_title")
-            .agg(F.count(F.lit(1)).alias("links"), F.count_distinct("pl_from").alias("linking_pages")))
+    # Count per title first (partial aggregation absorbs hub titles), then drop known titles:
+    # the anti-join meets one row per title.
+    per_title = (article_links.groupBy("pl_title")
+                 .agg(F.count(F.lit(1)).alias("links"), F.count_distinct("pl_from").alias("linking_pages")))
+    known = pages.select(F.col("page_title").alias("pl_title"))
+    return per_title.join(known, "pl_title", "left_anti")

@@ -17,10 +17,11 @@ self-loops are kept.
 Scale notes.  All lookups are built on the page side into one *title catalog*
 (one row per title, a few million rows for a full wiki) and joined to the link
 rows with a single equi-join on the title, so the large link table is shuffled
-once.  A hub title can receive a large share of all links; adaptive execution's
-skew-join handling splits that partition of the link side (a left outer join may
-split its left side), so no task holds the whole hub.  No broadcast hint is given:
-Spark broadcasts the catalog only when its measured size is under the threshold.
+once.  A hub title can receive a large share of all links: titles with very many
+links are split off and resolved against a broadcast of just their catalog rows
+(a table bounded by ``links / hot_rows``), so no task holds a whole hub.  The
+catalog itself gets no broadcast hint; Spark broadcasts it only when its measured
+size is under the threshold.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topiclinks.operators.skew import DEFAULT_HOT_ROWS, lookup_join
+
 ARTICLE = "article"
 REDIRECT = "redirect"
 
@@ -69,9 +72,15 @@ def pages_with_kind(pages: DataFrame) -> DataFrame:
 
 
 def filter_links(pagelinks: DataFrame, namespace: int = 0) -> DataFrame:
-    """Link rows with both source and target in ``namespace``: ``pl_from, pl_title`` (repeats kept)."""
+    """Link rows with both source and target in ``namespace``: ``pl_from, pl_title`` (repeats kept).
+
+    The not-null conditions hold for every well-formed row; stating them here makes
+    every use of the link rows the same plan, so the shuffle of the link table by
+    source id is computed once and reused by the article filter and the redirect map.
+    """
     return (pagelinks
-            .where((F.col("pl_namespace") == namespace) & (F.col("pl_from_namespace") == namespace))
+            .where((F.col("pl_namespace") == namespace) & (F.col("pl_from_namespace") == namespace)
+                   & F.col("pl_from").isNotNull() & F.col("pl_title").isNotNull())
             .select("pl_from", "pl_title"))
 
 
@@ -193,13 +202,16 @@ def resolver(catalog: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame:
     return catalog.select("title", dst.alias("dst")).where(F.col("dst").isNotNull())
 
 
-def resolve(article_links: DataFrame, catalog: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame:
+def resolve(article_links: DataFrame, catalog: DataFrame, levels: tuple[str, ...] = LEVELS,
+            hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """``pl_from, pl_title, dst``: every article link with its resolved target id, or null.
 
-    The row count equals that of ``article_links``: the catalog has one row per title.
+    The row count equals that of ``article_links``: the catalog has one row per
+    title.  Titles with at least ``hot_rows`` links are resolved against a
+    broadcast of their own catalog rows (see :mod:`topiclinks.operators.skew`).
     """
     res = resolver(catalog, levels).withColumnRenamed("title", "pl_title")
-    return article_links.join(res, "pl_title", "left").select("pl_from", "pl_title", "dst")
+    return lookup_join(article_links, res, "pl_title", "left", hot_rows).select("pl_from", "pl_title", "dst")
 
 
 def drop_unresolved(resolved: DataFrame) -> DataFrame:

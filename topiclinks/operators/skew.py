@@ -1,0 +1,39 @@
+"""Equi-join lookups that stay balanced when one key holds a large share of the rows.
+
+A lookup table with one row per key is joined to a large table whose key
+distribution may be very uneven (a hub title can receive a tenth or a third of
+all links).  Keys with at least ``hot_rows`` rows on the large side are found
+with a partially aggregated count; there are at most ``rows / hot_rows`` of them,
+so their lookup rows form a table of proven bounded size that is broadcast.
+Rows with hot keys are joined map-side against that broadcast, spread over all
+the tasks that read them; the remaining rows take the ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys with at least ``hot_rows`` rows; at most ``count(df) / hot_rows`` of them."""
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") >= hot_rows).select(key))
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``df`` joined to ``lookup`` (at most one row per key) with hot keys split off.
+
+    ``how`` is ``left`` or ``inner``; the result has the rows and columns of the
+    plain join ``df.join(lookup, key, how)``.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("lookup_join supports left and inner joins")
+    hot = F.broadcast(hot_keys(df, key, hot_rows))
+    hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
+    hot_part = df.join(hot, key, "left_semi").join(hot_lookup, key, how)
+    cold_part = df.join(hot, key, "left_anti").join(lookup, key, how)
+    return hot_part.unionByName(cold_part)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclinks.operators import links
+from topiclinks.operators.skew import DEFAULT_HOT_ROWS, lookup_join
 from topiclinks.session import path_exists
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,10 @@ LINK_SCHEMA = "pl_from bigint, pl_namespace int, pl_title string, pl_from_namesp
 class LinkStreamState:
     """State folders and the static snapshot for one incremental link resolution."""
 
-    def __init__(self, spark: SparkSession, page: DataFrame, state_dir: str, namespace: int = 0):
+    def __init__(self, spark: SparkSession, page: DataFrame, state_dir: str, namespace: int = 0,
+                 hot_rows: int = DEFAULT_HOT_ROWS):
         self.spark = spark
+        self.hot_rows = hot_rows
         self.state_dir = state_dir
         self.namespace = namespace
         self.pages = links.filter_pages(page, namespace).persist()
@@ -59,7 +62,8 @@ class LinkStreamState:
         rows = links.filter_links(batch, self.namespace).persist()
         art_links = links.links_from_articles(rows, self.article_pages)
         red_links = links.redirect_map(rows, self.redirect_pages)
-        looked_up = art_links.join(self.static_catalog.withColumnRenamed("title", "pl_title"), "pl_title", "left")
+        looked_up = lookup_join(art_links, self.static_catalog.withColumnRenamed("title", "pl_title"), "pl_title",
+                                "left", self.hot_rows)
         direct = F.coalesce("article_id", F.when(~F.coalesce("is_redirect", F.lit(False)), F.col("quoted_id")))
         edges = (looked_up.where(direct.isNotNull())
                  .select(F.col("pl_from").alias("src"), direct.cast("long").alias("dst")))
