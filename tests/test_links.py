@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from topiclinks.operators import clustering, graph, links
+from topiclinks.operators import clustering, graph, links, maintenance
 from topiclinks.operators.skew import hot_keys
 
 PAGE_SCHEMA = "page_id bigint, page_namespace int, page_title string, page_is_redirect int, page_len bigint"
@@ -126,3 +126,17 @@ def test_hot_titles_resolve_like_the_plain_join(spark):
     split = sorted(map(tuple, links.resolve(g.article_links, g.catalog, hot_rows=2).collect()), key=repr)
     assert split == plain
     assert sorted(r.pl_title for r in hot_keys(g.article_links, "pl_title", 2).collect()) == ["B"]
+
+
+def test_maintenance_reports(spark):
+    page, pagelinks = _tables(spark)
+    g = links.LinkGraph(page, pagelinks)
+    deg = graph.degree_table(g.article_ids, g.edges)
+    assert [(r.page_id, r.out_degree) for r in maintenance.orphan_articles(deg, g.article_pages).collect()] == \
+        [(7, 0)]
+    assert sorted(r.page_id for r in maintenance.dead_end_articles(deg, g.article_pages).collect()) == [5, 6, 7]
+    chains = [tuple(r) for r in maintenance.redirect_chains(g.catalog, g.redirect_pages).collect()]
+    assert chains == [(11, "Bee", 2, 2)]
+    wanted = graph.wanted_titles(g.article_links, g.pages)
+    assert [(r.pl_title, r.page_id) for r in maintenance.case_variant_links(wanted, g.article_pages).collect()] == \
+        [("alpha", 1)]

@@ -135,6 +135,7 @@ def title_catalog_from_map(pages: DataFrame, red_map: DataFrame) -> DataFrame:
     * ``article_id`` -- id of the article with this title (smallest id if several)
     * ``is_redirect`` -- a redirect page has this title
     * ``redirect_targets`` -- distinct target titles of the redirects with this title
+    * ``target_title`` -- the single target title, when there is exactly one
     * ``target_article_id`` -- the article the single target names, if any
     * ``target_is_redirect`` -- the single target is a redirect's title
     * ``target_exists`` -- some namespace-0 page has the single target title
@@ -158,6 +159,7 @@ def title_catalog_from_map(pages: DataFrame, red_map: DataFrame) -> DataFrame:
                     "target_title", "left")
               .join(red_flag, "target_title", "left")
               .select("title", "redirect_targets",
+                      F.when(F.col("redirect_targets") == 1, F.col("target_title")).alias("target_title"),
                       F.when(F.col("redirect_targets") == 1, F.col("target_article_id")).alias("target_article_id"),
                       ((F.col("redirect_targets") == 1) & F.coalesce("target_is_redirect", F.lit(False)))
                       .alias("target_is_redirect"),
@@ -180,6 +182,7 @@ def title_catalog_from_map(pages: DataFrame, red_map: DataFrame) -> DataFrame:
             .agg(F.min("article_id").alias("article_id"),
                  F.coalesce(F.max("is_redirect"), F.lit(False)).alias("is_redirect"),
                  F.max("redirect_targets").alias("redirect_targets"),
+                 F.min("target_title").alias("target_title"),
                  F.min("target_article_id").alias("target_article_id"),
                  F.coalesce(F.max("target_is_redirect"), F.lit(False)).alias("target_is_redirect"),
                  F.coalesce(F.max("target_exists"), F.lit(False)).alias("target_exists"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclinks.operators import graph, links
+from topiclinks.operators import graph, links, maintenance
 from topiclinks.session import read_table
 
 
@@ -142,3 +142,34 @@ def link_resolution_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article links counted by how their target resolves or why it fails."""
     g = _graph(spark, tables_dir)
     return links.link_resolution_audit(g.article_links, g.catalog)
+
+
+def orphan_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles that no resolved link points to."""
+    g = _graph(spark, tables_dir)
+    return maintenance.orphan_articles(graph.degree_table(g.article_ids, g.edges), g.article_pages)
+
+
+def dead_end_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles with no resolved outgoing link."""
+    g = _graph(spark, tables_dir)
+    return maintenance.dead_end_articles(graph.degree_table(g.article_ids, g.edges), g.article_pages)
+
+
+def redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Double redirects followed to the article they finally reach."""
+    g = _graph(spark, tables_dir)
+    return maintenance.redirect_chains(g.catalog, g.redirect_pages)
+
+
+def case_variant_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Red links that match one article title when case is ignored."""
+    g = _graph(spark, tables_dir)
+    return maintenance.case_variant_links(graph.wanted_titles(g.article_links, g.pages), g.article_pages)
+
+
+def cluster_link_density(spark: SparkSession, tables_dir: str, run: str = "kmeans_k100_pass1") -> DataFrame:
+    """Share of each stored text cluster's resolved links that stay inside the cluster."""
+    g = _graph(spark, tables_dir)
+    labels = read_table(spark, tables_dir, "cluster_labels").where(F.col("run") == run)
+    return maintenance.cluster_link_density(g.edges, labels)

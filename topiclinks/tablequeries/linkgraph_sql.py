@@ -134,3 +134,48 @@ SELECT page_id, page_namespace, page_title, page_restrictions, page_is_redirect,
 FROM page"""
 
 READ_PAGELINKS_DUMP_SQL = "SELECT pl_from, pl_namespace, pl_title, pl_from_namespace FROM pagelinks"
+
+ORPHAN_ARTICLES_SQL = LINK_RESOLUTION_CTES + """
+SELECT d.page_id, a.page_title, d.out_degree
+FROM deg d JOIN (SELECT DISTINCT page_id, page_title FROM art) a USING (page_id) WHERE d.in_degree = 0"""
+
+DEAD_END_ARTICLES_SQL = LINK_RESOLUTION_CTES + """
+SELECT d.page_id, a.page_title, d.in_degree
+FROM deg d JOIN (SELECT DISTINCT page_id, page_title FROM art) a USING (page_id) WHERE d.out_degree = 0"""
+
+CASE_VARIANT_LINKS_SQL = LINK_RESOLUTION_CTES + """,
+wanted AS (SELECT pl_title, count(*) AS links FROM al WHERE pl_title NOT IN (SELECT page_title FROM p)
+           GROUP BY pl_title),
+folded AS (SELECT lower(page_title) AS k, min(page_id) AS page_id, min(page_title) AS page_title
+           FROM (SELECT DISTINCT page_id, page_title FROM art) GROUP BY lower(page_title) HAVING count(*) = 1)
+SELECT w.pl_title, w.links, f.page_id, f.page_title FROM wanted w JOIN folded f ON f.k = lower(w.pl_title)"""
+
+# Redirect titles with exactly one target, followed hop by hop (at most ten hops).
+REDIRECT_CHAINS_SQL = LINK_RESOLUTION_CTES.replace("WITH p AS", "WITH RECURSIVE p AS", 1) + """,
+step AS (SELECT title, target FROM rt WHERE n = 1),
+starts AS (
+  SELECT DISTINCT r.page_id, r.page_title, s.target AS cur
+  FROM red r JOIN step s ON s.title = r.page_title
+  WHERE s.target IN (SELECT page_title FROM red) AND s.target NOT IN (SELECT page_title FROM art)),
+walk AS (
+  SELECT page_id, page_title, cur, 1 AS hops FROM starts
+  UNION ALL
+  SELECT w.page_id, w.page_title, s.target, w.hops + 1
+  FROM walk w JOIN step s ON s.title = w.cur
+  WHERE w.cur NOT IN (SELECT page_title FROM art) AND w.hops <= 10),
+ends AS (
+  SELECT page_id, page_title, max(hops) AS hops FROM walk GROUP BY page_id, page_title)
+SELECT e.page_id, e.page_title, CAST(e.hops AS INTEGER) AS hops,
+       (SELECT min(d.dst) FROM walk w JOIN direct d ON d.title = w.cur
+        WHERE w.page_id = e.page_id AND w.hops = e.hops AND e.hops <= 10) AS final_page_id
+FROM ends e"""
+
+CLUSTER_LINK_DENSITY_SQL = LINK_RESOLUTION_CTES + """,
+lab AS (SELECT DISTINCT page_id, cluster FROM cluster_labels WHERE run = 'kmeans_k100_pass1'),
+per AS (SELECT a.cluster, count(*) AS links, sum(CASE WHEN a.cluster = b.cluster THEN 1 ELSE 0 END) AS internal_links
+        FROM e JOIN lab a ON a.page_id = e.src JOIN lab b ON b.page_id = e.dst WHERE e.src <> e.dst
+        GROUP BY a.cluster),
+sizes AS (SELECT cluster, count(*) AS pages FROM lab GROUP BY cluster)
+SELECT s.cluster, s.pages, coalesce(p.links, 0) AS links, coalesce(p.internal_links, 0) AS internal_links,
+       p.internal_links / p.links AS internal_share
+FROM sizes s LEFT JOIN per p USING (cluster)"""
