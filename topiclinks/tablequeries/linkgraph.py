@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclinks.operators import graph, links, maintenance
-from topiclinks.session import read_table
+from topiclinks.session import new_work_dir, read_table
+from topiclinks.sources.csv_tables import read_csv_table, write_csv_table
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> links.LinkGraph:
@@ -22,8 +23,13 @@ def filter_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Namespace-0 pages labelled 'article' or 'redirect'."""
-    return links.pages_with_kind(links.filter_pages(read_table(spark, tables_dir, "page")))
+    """Namespace-0 pages labelled 'article' or 'redirect'; both kinds are also written as headed CSV."""
+    pages = links.filter_pages(read_table(spark, tables_dir, "page")).persist()
+    articles, redirects = links.split_redirects(pages)
+    work = new_work_dir(spark, "split-redirects")
+    write_csv_table(articles, f"{work}/article_pages")
+    write_csv_table(redirects, f"{work}/redirect_pages")
+    return links.pages_with_kind(pages)
 
 
 def filter_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,8 +38,11 @@ def filter_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redirect_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each redirect page's link targets."""
-    return _graph(spark, tables_dir).redirect_map
+    """Each redirect page's link targets; the map is also written as headed CSV."""
+    red_map = _graph(spark, tables_dir).redirect_map
+    path = f"{new_work_dir(spark, 'redirect-map')}/redirect_map"
+    write_csv_table(red_map, path)
+    return read_csv_table(spark, path, "page_id bigint, page_title string, target_title string")
 
 
 def links_from_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

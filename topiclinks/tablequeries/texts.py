@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topiclinks.operators import text
-from topiclinks.session import read_table
+from topiclinks.session import new_work_dir, read_table
 
 
 def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,5 +69,8 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Articles split into level-2 sections."""
-    return text.segment_sections(text.text_documents(_articles(spark, tables_dir)))
+    """Articles split into level-2 sections; one gzipped JSON object per article is also written."""
+    sections = text.segment_sections(text.text_documents(_articles(spark, tables_dir))).persist()
+    path = f"{new_work_dir(spark, 'sections')}/sections"
+    text.sections_by_article(sections).write.mode("overwrite").option("compression", "gzip").json(path)
+    return sections
