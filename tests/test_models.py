@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from topiclinks.operators import clustering, text, topics, topicvectors
+from topiclinks.operators.topicvectors import assemble_features
+from topiclinks.sources.models import load_model, save_model
 from topiclinks.tablequeries import models
 
 
@@ -94,3 +96,23 @@ def test_topic_matrix_fills_missing_topics_with_zero(spark):
     weights = spark.createDataFrame([(1, 3, 0.5), (1, 7, 0.25)], "page_id bigint, topic int, prob double")
     dense = topicvectors.topic_matrix(weights, 10).collect()
     assert dense[0].weights == [0, 0, 0, 0.5, 0, 0, 0, 0.25, 0, 0]
+
+
+def test_assemble_features_leaves_id_out(spark):
+    df = spark.createDataFrame([(1_000_000, 0.5, 0.25), (7, 0.0, 1.0)],
+                               "page_id bigint, topic_0 double, topic_1 double")
+    got = {r.page_id: list(r.features.toArray()) for r in assemble_features(df).collect()}
+    assert got == {1_000_000: [0.5, 0.25], 7: [0.0, 1.0]}
+
+
+def test_lda_model_reloads_with_same_mixtures(spark, tmp_path):
+    kept = _planted_corpus(spark)
+    vocab = text.prune_vocabulary(text.build_vocabulary(kept), 60, min_df=1, max_df=1.0, size=100)
+    vectors = topics.tfidf_vectors(kept, vocab, 60).persist()
+    model = topics.fit_topics(vectors, 60, k=3, passes=2, seed=3)
+    path = save_model(model, str(tmp_path / "lda"))
+    again = load_model("lda", path)
+    a = sorted(map(tuple, topics.document_topics(model, vectors).collect()))
+    b = sorted(map(tuple, topics.document_topics(again, vectors).collect()))
+    assert [x[:2] for x in a] == [x[:2] for x in b]
+    assert all(abs(x[2] - y[2]) < 1e-9 for x, y in zip(a, b))

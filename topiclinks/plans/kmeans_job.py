@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from topiclinks.operators import clustering
 from topiclinks.sources.csv_tables import write_csv_table
+from topiclinks.sources.models import save_model
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def run(features: DataFrame, out_dir: str, ks=(100, 50, 35), seed: int = 999) ->
     try:
         for k in ks:
             model, labels = clustering.kmeans_clusters(features, k, seed)
-            model.write().overwrite().save(f"{out_dir}/models/kmeans_k{k}")
+            save_model(model, f"{out_dir}/models/kmeans_k{k}")
             labels = labels.persist()
             write_csv_table(labels, f"{out_dir}/labels/k={k}")
             score = clustering.silhouette(features.join(labels, "page_id"))
