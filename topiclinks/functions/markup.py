@@ -38,7 +38,7 @@ _EXTERNAL_LINK = r"\[(?i:https?|ftp)://[^\s\]]*\s*([^\]]*)\]"
 _BARE_URL = r"(?i)\b(?:https?|ftp)://[^\s<>\[\]{}|]*"
 _TAG = r"<[^<>]*>"
 _QUOTES = r"'{2,}"
-_HEADING = r"(?m)^[ \t]*=+[ \t]*(.*?)[ \t]*=+[ \t]*$"
+_HEADING = r"(?md)^[ \t]*=+[ \t]*(.*?)[ \t]*=+[ \t]*$"
 _NUMERIC_ENTITY = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 
 

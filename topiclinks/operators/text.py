@@ -121,7 +121,7 @@ def tfidf(bow: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
     return w.select("page_id", "term_id", (F.col("w") / norm).alias("weight"))
 
 
-_SECTION_HEADING = r"(?m)^==(?!=)(.+?)(?<!=)==[ \t]*$"
+_SECTION_HEADING = r"(?md)^==(?!=)(.+?)(?<!=)==[ \t]*$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
