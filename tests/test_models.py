@@ -116,3 +116,11 @@ def test_lda_model_reloads_with_same_mixtures(spark, tmp_path):
     b = sorted(map(tuple, topics.document_topics(again, vectors).collect()))
     assert [x[:2] for x in a] == [x[:2] for x in b]
     assert all(abs(x[2] - y[2]) < 1e-9 for x, y in zip(a, b))
+
+
+def test_wide_topic_matrix_matches_array_form(spark):
+    weights = spark.createDataFrame([(1, 3, 0.5), (1, 7, 0.25), (2, 0, 1.0)], "page_id bigint, topic int, prob double")
+    wide = {r.page_id: [r[f"topic_{t}"] for t in range(10)] for r in
+            topicvectors.wide_topic_matrix(weights, 10).collect()}
+    dense = {r.page_id: r.weights for r in topicvectors.topic_matrix(weights, 10).collect()}
+    assert wide == dense

@@ -39,7 +39,8 @@ _BARE_URL = r"(?i)\b(?:https?|ftp)://[^\s<>\[\]{}|]*"
 _TAG = r"<[^<>]*>"
 _QUOTES = r"'{2,}"
 _HEADING = r"(?md)^[ \t]*=+[ \t]*(.*?)[ \t]*=+[ \t]*$"
-_NUMERIC_ENTITY = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+# Numeric entities, runs of other characters, and a lone '&'.
+_ENTITY_PIECES = r"(?s)&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});|[^&]+|&"
 
 
 def _code_point_char(ref: Column) -> Column:
@@ -51,11 +52,19 @@ def _code_point_char(ref: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric (``&#233;``, ``&#xE9;``) and common named HTML entities, once."""
-    refs = F.array_distinct(F.regexp_extract_all(text, F.lit(_NUMERIC_ENTITY), 1))
-    out = F.aggregate(refs, text, lambda acc, r: F.replace(
-        acc, F.concat(F.lit("&#"), r, F.lit(";")), F.coalesce(_code_point_char(r), F.concat(F.lit("&#"), r,
-                                                                                             F.lit(";")))))
+    """Decode numeric (``&#233;``, ``&#xE9;``) and common named HTML entities, once.
+
+    The text is cut into numeric entities and the runs between them and each piece
+    is decoded on its own, so the (possibly long) input expression is evaluated once.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(_ENTITY_PIECES), 0)
+
+    def one(p):
+        numeric = p.startswith("&#") & p.endswith(";") & (F.char_length(p) > 3)
+        body = F.substring(p, F.lit(3), F.char_length(p) - 3)
+        return F.when(numeric, F.coalesce(_code_point_char(body), p)).otherwise(p)
+
+    out = F.array_join(F.transform(pieces, one), "")
     for name, char in NAMED_ENTITIES:
         out = F.replace(out, F.lit(name), F.lit(char))
     return out

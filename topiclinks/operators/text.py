@@ -25,13 +25,17 @@ class EmptyVocabularyError(ValueError):
     """Raised when pruning leaves no term, so no corpus can be built."""
 
 
-def text_documents(articles: DataFrame) -> DataFrame:
-    """Distinct namespace-0, non-redirect article rows with text: ``page_id, title, text``."""
+def content_rows(articles: DataFrame) -> DataFrame:
+    """Namespace-0, non-redirect article rows with text: ``page_id, title, text`` (repeats not removed)."""
     return (articles
             .where((F.col("ns") == 0) & F.col("text").isNotNull() & F.col("redirect_title").isNull()
                    & ~markup.is_redirect_text(F.col("text")))
-            .select("page_id", "title", "text")
-            .dropDuplicates(["page_id"]))
+            .select("page_id", "title", "text"))
+
+
+def text_documents(articles: DataFrame) -> DataFrame:
+    """Distinct namespace-0, non-redirect article rows with text: ``page_id, title, text``."""
+    return content_rows(articles).dropDuplicates(["page_id"])
 
 
 def strip_markup(docs: DataFrame, depth: int = 6) -> DataFrame:
@@ -54,14 +58,25 @@ def filter_articles(tokens: DataFrame, min_tokens: int = 50, prefixes=markup.NAM
 
 
 def kept_articles(articles: DataFrame, min_tokens: int = 50) -> DataFrame:
-    """The corpus: raw article rows to kept documents with their tokens."""
-    return filter_articles(tokenize(strip_markup(text_documents(articles))), min_tokens)
+    """The corpus: raw article rows to kept documents with their tokens.
+
+    Repeated article rows are dropped after cleaning and tokenising: the shuffle
+    then moves token arrays rather than raw wikitext, and the token-count filter
+    sits above the de-duplication, so the cleaning expressions run once per row
+    instead of being copied into the filter.
+    """
+    tokens = tokenize(strip_markup(content_rows(articles))).dropDuplicates(["page_id"])
+    return filter_articles(tokens, min_tokens)
 
 
 def article_index(kept: DataFrame, start: int = 0) -> DataFrame:
-    """``doc_no, page_id, title``: gap-free numbers in page-id order (0-based unless ``start``)."""
-    return number_rows(kept.select("page_id", "title"), "page_id", "doc_no", start).select("doc_no", "page_id",
-                                                                                            "title")
+    """``doc_no, page_id, title``: gap-free numbers in page-id order (0-based unless ``start``).
+
+    The id/title projection is persisted: the numbering reads it twice (cut points,
+    then numbers), and recomputing it would clean and tokenise the texts again.
+    """
+    ids = kept.select("page_id", "title").persist()
+    return number_rows(ids, "page_id", "doc_no", start).select("doc_no", "page_id", "title")
 
 
 def build_vocabulary(kept: DataFrame) -> DataFrame:
