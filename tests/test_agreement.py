@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from topiclinks.operators import agreement, clustering
 
@@ -138,3 +139,17 @@ def test_silhouette_matches_brute_force_with_singleton(spark):
         s.append((b - a) / max(a, b))
     df = spark.createDataFrame([(Vectors.dense(x), c) for x, c in pts], ["features", "cluster"])
     assert clustering.silhouette(df) == pytest.approx(sum(s) / len(s), abs=1e-9)
+
+
+def test_emi_chunks_sum_to_the_unchunked_value(spark):
+    t = [i % 3 for i in range(40)]
+    l = [(i * 7) % 4 for i in range(40)]
+    labels = labels_df(spark, t, l)
+    pairs = agreement.labelled_pairs(labels, "t", "l")
+    cells = agreement.contingency(pairs, agreement.KEYS)
+    a = cells.groupBy(*agreement.KEYS, "text_cluster").agg(F.sum("n").alias("a")).select(*agreement.KEYS, "a")
+    b = cells.groupBy(*agreement.KEYS, "link_cluster").agg(F.sum("n").alias("b")).select(*agreement.KEYS, "b")
+    tot = cells.groupBy(*agreement.KEYS).agg(F.sum("n").alias("total"))
+    whole = agreement.expected_mutual_information(a, b, tot, agreement.KEYS).first().emi
+    small = agreement.expected_mutual_information(a, b, tot, agreement.KEYS, chunk=3).first().emi
+    assert small == pytest.approx(whole, abs=1e-12)

@@ -14,7 +14,7 @@ data-sized step is the page-id join that pairs the labels; the contingency table
 has at most ``k_T x k_L`` rows per pair.  The expected mutual information sums
 over pairs of *distinct cluster sizes* (at most ``sqrt(2N)`` of them per side),
 weighted by how many clusters share each size, and the inner sum over ``m`` is
-exploded after spreading the size pairs over tasks.
+cut into bounded chunks that are spread over tasks before being expanded.
 """
 
 from __future__ import annotations
@@ -79,19 +79,32 @@ def contingency(pairs: DataFrame, keys=()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _expected_mutual_information(a_sizes: DataFrame, b_sizes: DataFrame, totals: DataFrame, keys) -> DataFrame:
-    """``keys..., emi`` from the cluster sizes of both sides."""
+EMI_CHUNK = 100_000
+
+
+def expected_mutual_information(a_sizes: DataFrame, b_sizes: DataFrame, totals: DataFrame, keys,
+                                 chunk: int = EMI_CHUNK) -> DataFrame:
+    """``keys..., emi`` from the cluster sizes of both sides.
+
+    The sum over ``m`` for one pair of sizes runs over up to ``min(a, b)`` values; it
+    is cut into chunks of at most ``chunk`` values, and the chunks are spread over
+    tasks before being expanded, so no row or task holds a whole range.
+    """
     ah = a_sizes.groupBy(*keys, "a").agg(F.count(F.lit(1)).alias("ca"))
     bh = b_sizes.groupBy(*keys, "b").agg(F.count(F.lit(1)).alias("cb"))
-    size_pairs = (ah.join(bh, list(keys)).join(totals, list(keys))
-                  .repartition(*keys, "a", "b"))
-    m = F.col("m")
     a, b, n = F.col("a"), F.col("b"), F.col("total")
+    lo = F.greatest(F.lit(1).cast("long"), a + b - n)
+    hi = F.least(a, b).cast("long")
+    starts = (ah.join(bh, list(keys)).join(totals, list(keys))
+              .select(*keys, "a", "b", "total", "ca", "cb", hi.alias("hi"),
+                      F.explode(F.sequence(lo, hi, F.lit(chunk).cast("long"))).alias("s"))
+              .repartition(*keys, "a", "b", "s"))
+    m = F.col("m")
     prob = F.exp(log_binomial(a, m) + log_binomial(n - a, b - m) - log_binomial(n, b))
     term = (m.cast("double") / n) * F.log(n.cast("double") * m / (a.cast("double") * b)) * prob
-    return (size_pairs
+    return (starts
             .select(*keys, "a", "b", "total", "ca", "cb",
-                    F.explode(F.sequence(F.greatest(F.lit(1).cast("long"), a + b - n), F.least(a, b))).alias("m"))
+                    F.explode(F.sequence(F.col("s"), F.least(F.col("s") + chunk - 1, F.col("hi")))).alias("m"))
             .groupBy(*keys)
             .agg(F.sum(term * F.col("ca") * F.col("cb")).alias("emi")))
 
@@ -121,7 +134,7 @@ def scores(pairs: DataFrame, keys=KEYS, nmi_average: str = "geometric", ami_aver
                                             * F.log(n_tot * F.col("n") / (F.col("a").cast("double") * F.col("b")))))
                .alias("mi"),
                F.sum(pairs_of(F.col("n"))).alias("pairs_n")))
-    emi = _expected_mutual_information(
+    emi = expected_mutual_information(
         a_sizes.select(*keys, "a"), b_sizes.select(*keys, "b"), totals, keys)
 
     c = F.col
