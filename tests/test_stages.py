@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from topiclinks.plans import link_graph
+from topiclinks.session import checkpoint_root
 from topiclinks.sources.stages import MARK, materialize
 
 
@@ -60,3 +61,47 @@ def test_graph_job_resumes_after_stop(spark, tmp_path):
     assert sorted(map(tuple, again.edges.collect())) == want
     parts = [f for f in os.listdir(os.path.join(out, "edges")) if f.startswith("part-")]
     assert len(parts) >= 1
+
+
+class _Conf:
+    def __init__(self, refuse: bool):
+        self.values, self.refuse = {}, refuse
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        if self.refuse:
+            raise RuntimeError("cannot modify a core setting at runtime")
+        self.values[key] = value
+
+
+class _Context:
+    def __init__(self, master):
+        self.master, self.dir = master, None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = "file:" + path
+
+
+class _Session:
+    def __init__(self, master="local[2]", refuse=False, preset=None):
+        self.conf, self.sparkContext = _Conf(refuse), _Context(master)
+        if preset:
+            self.conf.values["spark.checkpoint.dir"] = preset
+
+
+def test_checkpoint_root_prefers_the_setting_and_falls_back_locally():
+    assert checkpoint_root(_Session(preset="hdfs://nn/ckpt")) == "hdfs://nn/ckpt"
+    local = _Session(refuse=True)
+    root = checkpoint_root(local)
+    assert os.path.isdir(root) and local.sparkContext.dir == "file:" + root
+    assert checkpoint_root(local) == root
+    try:
+        checkpoint_root(_Session(master="yarn"))
+        raise AssertionError("a cluster session without a checkpoint folder must be refused")
+    except RuntimeError:
+        pass

@@ -39,23 +39,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be a shared file system (HDFS, object store).  When the
     setting is absent and the session runs in local mode, a fresh folder under the
-    system temp directory is taken and registered, since a single machine is the
-    whole cluster then.  On a cluster without the setting this raises.
+    system temp directory is taken and registered as the checkpoint folder, since a
+    single machine is the whole cluster then.  On a cluster without the setting
+    this raises.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+        return _local_path(root)
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder; the jobs write stage outputs there")
     root = tempfile.mkdtemp(prefix="topiclinks-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set("spark.checkpoint.dir", root)
+    except Exception:
+        # Some deployments refuse runtime changes of core settings; the context already knows the folder.
+        pass
     return root
 
 
+def _local_path(path: str) -> str:
+    """``file:`` URIs as plain paths; other schemes (hdfs://, s3a://) unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
