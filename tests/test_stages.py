@@ -59,8 +59,11 @@ def test_graph_job_resumes_after_stop(spark, tmp_path):
     os.remove(os.path.join(out, "redirect_pages", MARK))
     again = link_graph.extract(spark, page, links, out)
     assert sorted(map(tuple, again.edges.collect())) == want
-    parts = [f for f in os.listdir(os.path.join(out, "edges")) if f.startswith("part-")]
-    assert len(parts) >= 1
+    # The cut-off attempt stays where it was; the rebuilt stage is a second attempt.
+    attempts = [f for f in os.listdir(os.path.join(out, "redirect_pages")) if f.startswith("attempt-")]
+    assert len(attempts) == 2
+    edge_attempts = [f for f in os.listdir(os.path.join(out, "edges")) if f.startswith("attempt-")]
+    assert len(edge_attempts) == 1
 
 
 class _Conf:

@@ -1,6 +1,7 @@
 """The text preprocessing and index jobs: article rows to vocabulary, corpora and index files.
 
-``vectorize`` writes under ``out_dir``:
+``vectorize`` writes into an attempt folder under ``out_dir`` (marked complete
+when done, and not written again by a resumed run):
 
 * ``wordids/`` -- the vocabulary file (document count, then ``id<TAB>word<TAB>df``)
 * ``bow/`` and ``tfidf/`` -- Matrix Market corpora, rows = ``doc_no + 1``
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from topiclinks.operators import text
 from topiclinks.sources.corpus_files import write_article_index, write_matrix_market, write_vocabulary
+from topiclinks.sources.stages import is_complete, mark_complete, new_attempt
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +54,19 @@ def vectorize(articles: DataFrame, out_dir: str, min_df: int = 20, max_df: float
     """Build and write the corpus; raises ``EmptyVocabularyError`` when pruning leaves no term."""
     corpus = build(articles, min_df, max_df, size)
     text.require_terms(corpus.vocab)
+    spark = articles.sparkSession
+    if is_complete(spark, out_dir):
+        log.info("corpus files in %s are complete; not written again", out_dir)
+        return corpus
+    target = new_attempt(out_dir)
     n_terms = corpus.vocab.count()
-    write_vocabulary(corpus.vocab, corpus.n_docs, f"{out_dir}/wordids")
-    write_matrix_market(_by_doc_no(corpus.bow, corpus.index), corpus.n_docs, n_terms, f"{out_dir}/bow",
+    write_vocabulary(corpus.vocab, corpus.n_docs, f"{target}/wordids")
+    write_matrix_market(_by_doc_no(corpus.bow, corpus.index), corpus.n_docs, n_terms, f"{target}/bow",
                         value_col="tf")
-    write_matrix_market(_by_doc_no(corpus.tfidf, corpus.index), corpus.n_docs, n_terms, f"{out_dir}/tfidf")
-    corpus.index.write.mode("overwrite").parquet(f"{out_dir}/docs_metadata")
-    log.info("corpus: %d documents, %d terms", corpus.n_docs, n_terms)
+    write_matrix_market(_by_doc_no(corpus.tfidf, corpus.index), corpus.n_docs, n_terms, f"{target}/tfidf")
+    corpus.index.write.parquet(f"{target}/docs_metadata")
+    mark_complete(spark, target)
+    log.info("corpus: %d documents, %d terms, files in %s", corpus.n_docs, n_terms, target)
     return corpus
 
 
@@ -69,9 +77,15 @@ def export_index(articles: DataFrame, out_dir: str, min_df: int = 20, max_df: fl
     An empty vocabulary still gives an index; the corpus then has no entries.
     """
     corpus = build(articles, min_df, max_df, size)
-    write_article_index(corpus.index, f"{out_dir}/index")
+    spark = articles.sparkSession
+    if is_complete(spark, out_dir):
+        log.info("index files in %s are complete; not written again", out_dir)
+        return corpus
+    target = new_attempt(out_dir)
+    write_article_index(corpus.index, f"{target}/index")
     n_terms = corpus.vocab.count()
-    write_matrix_market(_by_doc_no(corpus.bow, corpus.index), corpus.n_docs, n_terms, f"{out_dir}/bow",
+    write_matrix_market(_by_doc_no(corpus.bow, corpus.index), corpus.n_docs, n_terms, f"{target}/bow",
                         value_col="tf")
-    corpus.index.write.mode("overwrite").parquet(f"{out_dir}/docs_metadata")
+    corpus.index.write.parquet(f"{target}/docs_metadata")
+    mark_complete(spark, target)
     return corpus

@@ -79,18 +79,41 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the path's file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to mark completed stage outputs)."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def write_text_file(spark: SparkSession, path: str, content: str) -> None:
+    """Write a small UTF-8 file (a completion mark) on the path's file system; an existing file is an error."""
+    fs, hpath = _fs_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(content.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file written by :func:`write_text_file`."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern on its file system (metadata only)."""
+    fs, hpath = _fs_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    return sorted(str(st.getPath().toString()) for st in (found or []))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

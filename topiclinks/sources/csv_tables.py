@@ -23,8 +23,8 @@ EDGE_SCHEMA = "from_page_id bigint, to_page_id bigint"
 WEIGHTED_EDGE_SCHEMA = "from_page_id bigint, to_page_id bigint, sims double"
 
 
-def write_csv_table(df: DataFrame, path: str, parts: int | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as headed CSV in ``parts`` files (default: as partitioned).
+def write_csv_table(df: DataFrame, path: str, parts: int | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headed CSV in ``parts`` files (default: as partitioned); an existing ``path`` is an error.
 
     Array columns are written as comma-joined strings.  ``repartition`` (not
     ``coalesce``) sets the part count, so the upstream stage keeps its parallelism.

@@ -15,21 +15,25 @@ Reading the result joins the pending links to the redirect resolution computed
 from all redirect link rows seen so far (one row per redirect title, small), so
 the result always equals the batch resolution of the rows that have arrived.
 
-Every batch writes only its own ``batch=<id>`` folders with overwrite, and the
-stream's checkpoint records finished batches, so a restart that replays a batch
-rewrites the same rows: nothing is lost or counted twice.
+Every batch writes into a fresh attempt folder ``<table>/batch=<id>/attempt-<x>``
+and, once all its tables are written, a commit mark ``_commits/batch=<id>.attempt-<x>``.
+Readers take only committed attempts.  A batch replayed after a restart whose
+earlier attempt committed is skipped; one whose earlier attempt was cut off writes
+a new attempt, and the cut-off one is never read.  Nothing is lost or counted
+twice, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclinks.operators import links
 from topiclinks.operators.skew import DEFAULT_HOT_ROWS, lookup_join
-from topiclinks.session import path_exists
+from topiclinks.session import list_paths, write_text_file
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +59,24 @@ class LinkStreamState:
     def _path(self, table: str) -> str:
         return f"{self.state_dir}/{table}"
 
-    def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self._path(table)}/batch={batch_id}")
+    def _commits(self) -> dict[int, str]:
+        """Committed batches: batch id -> attempt folder name."""
+        out = {}
+        for path in list_paths(self.spark, f"{self.state_dir}/_commits/batch=*"):
+            name = path.rsplit("/", 1)[-1][len("batch="):]
+            batch_id, attempt = name.split(".", 1)
+            out[int(batch_id)] = attempt
+        return out
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id in self._commits():
+            log.info("batch %d was already committed; skipping its replay", batch_id)
+            return
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+
+        def write(df: DataFrame, table: str) -> None:
+            df.write.parquet(f"{self._path(table)}/batch={batch_id}/{attempt}")
+
         rows = links.filter_links(batch, self.namespace).persist()
         art_links = links.links_from_articles(rows, self.article_pages)
         red_links = links.redirect_map(rows, self.redirect_pages)
@@ -69,17 +87,18 @@ class LinkStreamState:
                  .select(F.col("pl_from").alias("src"), direct.cast("long").alias("dst")))
         pending = (looked_up.where(F.col("article_id").isNull() & F.coalesce("is_redirect", F.lit(False)))
                    .select("pl_from", "pl_title", "quoted_id"))
-        self._write(edges, "edges", batch_id)
-        self._write(edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n")), "counts", batch_id)
-        self._write(pending, "pending", batch_id)
-        self._write(red_links, "redirect_links", batch_id)
+        write(edges, "edges")
+        write(edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n")), "counts")
+        write(pending, "pending")
+        write(red_links, "redirect_links")
+        write_text_file(self.spark, f"{self.state_dir}/_commits/batch={batch_id}.{attempt}", "")
         rows.unpersist()
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        path = self._path(table)
-        if not path_exists(self.spark, path):
+        paths = [f"{self._path(table)}/batch={b}/{a}" for b, a in sorted(self._commits().items())]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).drop("batch")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _redirect_edges(self) -> DataFrame:
         red_map = self._read("redirect_links", "page_id bigint, page_title string, target_title string")

@@ -72,5 +72,5 @@ def segment_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles split into level-2 sections; one gzipped JSON object per article is also written."""
     sections = text.segment_sections(text.text_documents(_articles(spark, tables_dir))).persist()
     path = f"{new_work_dir(spark, 'sections')}/sections"
-    text.sections_by_article(sections).write.mode("overwrite").option("compression", "gzip").json(path)
+    text.sections_by_article(sections).write.option("compression", "gzip").json(path)
     return sections
