@@ -5,6 +5,8 @@ from __future__ import annotations
 import bz2
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from topiclinks.sources import corpus_files, csv_tables, mysql_dump, xml_dump
@@ -14,6 +16,7 @@ AWKWARD = ["a),(b;c", "NULL", "back\\", "A,_B_(é)", "O'Neil", '"Heroes"', "line
 
 def _sql_string(s: str) -> str:
     out = s.replace("\\", "\\\\").replace("'", "\\'").replace('"', '\\"').replace("\n", "\\n").replace("\t", "\\t")
+    out = out.replace("\r", "\\r").replace("\x1a", "\\Z")
     return f"'{out}'"
 
 
@@ -162,3 +165,17 @@ def test_matrix_market_size_line_is_never_data(spark, tmp_path):
     for ln, (_, _, w) in zip(lines[2:], sorted(rows)):
         digits = ln.split()[2].replace(".", "").lstrip("0")
         assert len(digits) == 17 and float(ln.split()[2]) == w
+
+
+_TITLE_CHARS = st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00")
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(_TITLE_CHARS, min_size=1, max_size=40), min_size=1, max_size=30))
+def test_any_title_survives_a_dump_round_trip(spark, tmp_path_factory, titles):
+    folder = tmp_path_factory.mktemp("dump")
+    tuples = [f"({i},0,{_sql_string(t)},0)" for i, t in enumerate(titles)]
+    (folder / "links.sql").write_text("INSERT INTO `pagelinks` VALUES " + ",".join(tuples) + ";\n",
+                                      encoding="utf-8")
+    scan = mysql_dump.read_pagelinks_dump(spark, str(folder / "links.sql"))
+    assert sorted((r.pl_from, r.pl_title) for r in scan.rows.collect()) == list(enumerate(titles))

@@ -69,7 +69,7 @@ class LinkStreamState:
         return out
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self._commits():
+        if list_paths(self.spark, f"{self.state_dir}/_commits/batch={batch_id}.*"):
             log.info("batch %d was already committed; skipping its replay", batch_id)
             return
         attempt = f"attempt-{uuid.uuid4().hex[:12]}"
