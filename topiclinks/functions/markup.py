@@ -70,7 +70,7 @@ def decode_entities(text: Column) -> Column:
     return out
 
 
-def strip_markup(text: Column, depth: int = 6) -> Column:
+def strip_markup(text: Column, depth: int = 8) -> Column:
     """Wikitext to readable text.
 
     Comments, references, math, templates (nested), tables (nested), category and
@@ -86,7 +86,7 @@ def strip_markup(text: Column, depth: int = 6) -> Column:
     for _ in range(depth):
         t = F.regexp_replace(t, _TEMPLATE, "")
         t = F.regexp_replace(t, _TABLE, "")
-    for _ in range(2):
+    for _ in range(depth):
         t = F.regexp_replace(t, _PIPED_LINK, "$1")
         t = F.regexp_replace(t, _PLAIN_LINK, "$1")
         t = F.regexp_replace(t, _DROPPED_LINK, "")

@@ -38,7 +38,7 @@ def text_documents(articles: DataFrame) -> DataFrame:
     return content_rows(articles).dropDuplicates(["page_id"])
 
 
-def strip_markup(docs: DataFrame, depth: int = 6) -> DataFrame:
+def strip_markup(docs: DataFrame, depth: int = 8) -> DataFrame:
     """``page_id, title, text`` with wiki markup removed from the text."""
     return docs.select("page_id", "title", markup.strip_markup(F.col("text"), depth).alias("text"))
 
