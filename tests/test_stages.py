@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from topiclinks.plans import link_graph
-from topiclinks.session import checkpoint_root
+from topiclinks.session import checkpoint_root, scale_settings
 from topiclinks.sources.stages import MARK, materialize
 
 
@@ -108,3 +108,11 @@ def test_checkpoint_root_prefers_the_setting_and_falls_back_locally():
         raise AssertionError("a cluster session without a checkpoint folder must be refused")
     except RuntimeError:
         pass
+
+
+def test_scale_settings_grow_with_input():
+    small = scale_settings(10 << 20)
+    big = scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(128 << 20)

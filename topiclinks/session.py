@@ -20,6 +20,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, target_partition_bytes: int = 128 << 20,
+                   min_partitions: int = 200) -> dict[str, str]:
+    """Partition sizing for a run over ``input_bytes`` of input.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of
+    input (adaptive execution then merges small ones and splits skewed ones), and
+    file splits are capped at the same size, so every task's share fits in executor
+    memory whatever the scale.
+    """
+    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "topiclinks",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
