@@ -25,6 +25,43 @@ def test_pic_recovers_two_cliques(spark):
     assert labels[1] != labels[5]
 
 
+def test_power_iteration_matches_dense_iteration(spark):
+    # Two triangles joined by a weak edge, a repeated pair in both directions and a self-loop.
+    rows = [(1, 2, 1), (2, 3, 1), (3, 1, 1), (4, 5, 2), (5, 6, 2), (6, 4, 2), (3, 4, 1), (2, 1, 1), (5, 5, 7)]
+    df = spark.createDataFrame(rows, "src long, dst long, sims long")
+    got = {r.id: r.x for r in clustering.power_iteration(clustering.undirected_weights(df), max_iter=4,
+                                                         init="degree").collect()}
+    ids = [1, 2, 3, 4, 5, 6]
+    a = np.zeros((6, 6))
+    for s_, d_, w in rows:
+        if s_ != d_:
+            a[ids.index(s_), ids.index(d_)] += w
+            a[ids.index(d_), ids.index(s_)] += w
+    deg = a.sum(axis=1)
+    walk = a / deg[:, None]
+    v = deg / deg.sum()
+    tol, prev, diff = max(1e-5 / 6, 1e-8), np.inf, np.inf
+    for _ in range(4):
+        if abs(diff) <= tol:
+            break
+        nxt = walk @ v
+        nxt = nxt / np.abs(nxt).sum()
+        delta = np.abs(nxt - v).sum()
+        diff, prev, v = abs(delta - prev), delta, nxt
+    assert sorted(got) == ids
+    assert np.allclose([got[i] for i in ids], v, rtol=1e-12, atol=1e-15)
+
+
+def test_power_iteration_random_start_is_stable(spark):
+    rows = [(a, b, 1.0) for a in range(1, 8) for b in range(a + 1, 8)]
+    weighted = clustering.undirected_weights(spark.createDataFrame(rows, "src long, dst long, sims double"))
+    first = {r.id: r.x for r in clustering.power_iteration(weighted, max_iter=0).collect()}
+    again = {r.id: r.x for r in clustering.power_iteration(weighted.repartition(3), max_iter=0).collect()}
+    assert first == again
+    assert abs(sum(first.values()) - 1.0) < 1e-12
+    assert len(set(first.values())) == 7
+
+
 def test_kmeans_laws(spark, sf001):
     features = models._topic_features(spark, sf001).persist()
     model, labels = clustering.kmeans_clusters(features, k=20, seed=999)
