@@ -28,7 +28,7 @@ def test_counts_and_base_rules(documents):
 
 
 def test_frequent_lines_go_and_depleted_documents_too(spark):
-    own = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(40)]
+    own = [" ".join("w" * (i + 1) + "x" * (k + 1) for k in range(60)) for i in range(40)]
     footer = "Visit  us on day {} " + " ".join(f"f{k}" for k in range(20))
     rows = [(i, own[i] + "\n" + footer.format(i), "host") for i in range(40)]
     rows += [(100 + i, "\n".join([footer.format(7)] * 1 + [f"short {i}"] + [" ".join(f"g{k}" for k in range(60))]), "host") for i in range(30)]

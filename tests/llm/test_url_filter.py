@@ -45,7 +45,7 @@ def test_ranks_match_a_dense_iteration(spark):
     seeds = {0: (3, 0), 1: (1, 0), 2: (0, 2), 20: (0, 1)}
     table = spark.createDataFrame([(str(a), str(b)) for a, b in edges], "src string, dst string")
     start = spark.createDataFrame([(str(h), *w) for h, w in seeds.items()], "host string, trusted long, blocked long")
-    got = {int(r.host): (r.trust, r.distrust) for r in spread_trust(table, start, tolerance=1e-7, rounds=60).collect()}
+    got = {int(r.host): (r.trust, r.distrust) for r in spread_trust(table, start, tolerance=1e-6).collect()}
     for side, links in enumerate((edges, [(b, a) for a, b in edges])):
         first = np.zeros(21)
         for h, w in seeds.items():
@@ -57,7 +57,7 @@ def test_ranks_match_a_dense_iteration(spark):
         way /= np.maximum(way.sum(0), 1)
         rank = first
         for _ in range(200):
-            passed = 0.8 * way @ rank
+            passed = 0.7 * way @ rank
             rank = passed + first * (1 - passed.sum())
         for host, value in enumerate(rank):
             assert got.get(host, (0, 0))[side] == pytest.approx(value, abs=1e-5)

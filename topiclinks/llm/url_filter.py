@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +51,13 @@ def host_links(pages: DataFrame, host: str = "host", html: str = "html") -> Data
     return links.unionAll(both).where("src <> dst and src <> '' and dst <> ''").distinct()
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.8, tolerance: float = 1e-3, rounds: int = 30) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.7, tolerance: float = 0.01, rounds: int = 50) -> DataFrame:
     """Two personalised PageRanks over the hosts: ``host``, ``trust``, ``distrust``, each summing to 1 (0 without seeds).
 
     ``seeds`` has ``host``, ``trusted`` and ``blocked``, weights of any scale. Trust starts at trusted hosts and follows the links.
-    Distrust starts at blocked hosts and goes against them: who links to a bad host is suspect. What
-    arrives at a host without a way on returns to the seeds. Each round is one join and one aggregation over the edges, and is
-    stored; rounds end when the ranks move by less than ``tolerance`` in sum.
+    Distrust starts at blocked hosts and goes against them: who links to a bad host is suspect. In each
+    round, what arrived in the last one is damped and passed on, with one join and one aggregation over the edges. A host's
+    rank is all that ever reached it. Rounds end when less than ``tolerance`` of the start is still on its way.
     """
     ways = edges.select(F.lit("trust").alias("kind"), F.col("src").alias("from"), F.col("dst").alias("to")).unionAll(
         edges.select(F.lit("distrust"), F.col("dst"), F.col("src")))
@@ -63,24 +65,21 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.8, toler
     ways = stored(ways.join(out, ["kind", "from"]), "host-links")
     starts = seeds.select(F.lit("trust").alias("kind"), "host", F.col("trusted").cast("double").alias("w")).unionAll(
         seeds.select(F.lit("distrust"), "host", F.col("blocked").cast("double"))).where("w > 0")
-    sums = {r["kind"]: r["s"] for r in starts.groupBy("kind").agg(F.sum("w").alias("s")).collect()}  # two rows at most
-    share = F.col("w") / F.when(F.col("kind") == "trust", F.lit(sums.get("trust", 1.0))).otherwise(F.lit(sums.get("distrust", 1.0)))
-    starts = stored(starts.select("kind", "host", share.alias("start")), "seeds")
-    rank = starts.select("kind", "host", F.col("start").alias("rank"), F.lit(0.0).alias("moved"))
+    sums = starts.groupBy("kind").agg(F.sum("w").alias("total"))  # two rows at most
+    wave = stored(starts.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("w") / F.col("total")).alias("rank")), "ranks")
+    waves = [wave]
     for _ in range(rounds):
-        passed = rank.join(ways, (rank["kind"] == ways["kind"]) & (rank["host"] == ways["from"])).select(
-            ways["kind"], F.col("to").alias("host"), (damping * F.col("rank") / F.col("ways")).alias("got"), F.lit(0.0).alias("start"), F.lit(0.0).alias("old"))
-        arrived = passed.unionAll(starts.select("kind", "host", F.lit(0.0), "start", F.lit(0.0))).unionAll(
-            rank.select("kind", "host", F.lit(0.0), F.lit(0.0), "rank")).groupBy("kind", "host").agg(F.sum("got").alias("got"), F.sum("start").alias("start"), F.sum("old").alias("old"))
-        arrived = stored(arrived, "ranks")
-        got = {r["kind"]: r["s"] for r in arrived.groupBy("kind").agg(F.sum("got").alias("s")).collect()}  # two rows at most
-        back = F.when(F.col("kind") == "trust", F.lit(1.0 - got.get("trust", 0.0))).otherwise(F.lit(1.0 - got.get("distrust", 0.0)))
-        new = F.col("got") + F.col("start") * back
-        rank = arrived.select("kind", "host", new.alias("rank"), F.abs(new - F.col("old")).alias("moved"))
-        if (rank.agg(F.sum("moved")).first()[0] or 0.0) < tolerance:
+        wave = stored(wave.join(ways, (wave["kind"] == ways["kind"]) & (wave["host"] == ways["from"])).select(
+            ways["kind"], F.col("to").alias("host"), (damping * F.col("rank") / F.col("ways")).alias("got")).groupBy("kind", "host").agg(
+                F.sum("got").alias("rank")), "ranks")
+        waves.append(wave)
+        if (wave.agg(F.sum("rank")).first()[0] or 0.0) < tolerance:
             break
-    return rank.groupBy("host").agg(F.coalesce(F.sum(F.when(F.col("kind") == "trust", F.col("rank"))), F.lit(0.0)).alias("trust"),
-                                    F.coalesce(F.sum(F.when(F.col("kind") == "distrust", F.col("rank"))), F.lit(0.0)).alias("distrust"))
+    ranks = stored(functools.reduce(DataFrame.unionAll, waves).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks")
+    sums = ranks.groupBy("kind").agg(F.sum("rank").alias("total"))
+    ranks = ranks.join(F.broadcast(sums), "kind").withColumn("rank", F.col("rank") / F.col("total"))
+    part = {kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")}
+    return ranks.groupBy("host").agg(part["trust"], part["distrust"])
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], limit: float = 1.0, id_col: str = "page_id",
