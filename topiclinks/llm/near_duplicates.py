@@ -149,11 +149,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     texts = stored(signed.groupBy("copy").agg(F.min("id").alias("node"), F.first("keys").alias("keys"), F.first("bits").alias("bits")), "texts")
 
     members = texts.select("node", F.explode("keys").alias("key"))
-    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").withColumnRenamed("key", "_key")
+    # What groups by a key is stored before it is joined: large partitions of plain shuffles can be split.
+    sizes = stored(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes").withColumnRenamed("key", "_key")
     members = stored(members.join(sizes, F.col("key") == F.col("_key")).select("node", "key", "n"), "buckets")
     central = members.groupBy("node").agg(F.sum("n").alias("links")).withColumnRenamed("node", "_node")
-    pivots = members.join(central, F.col("node") == F.col("_node")).groupBy("key").agg(
-        F.max(F.struct("links", "node")).alias("best")).select(F.col("key").alias("_key"), F.col("best.node").alias("pivot"))
+    pivots = stored(members.join(central, F.col("node") == F.col("_node")).groupBy("key").agg(
+        F.max(F.struct("links", "node")).alias("best")).select(F.col("key").alias("_key"), F.col("best.node").alias("pivot")), "pivots")
     first_pairs = members.join(pivots, F.col("key") == F.col("_key")).where("node <> pivot").select(
         F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
@@ -169,7 +170,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     links = verified(first_pairs)
     classes = stored(components(links), "classes").withColumnRenamed("node", "_node")
     placed = members.join(classes, F.col("node") == F.col("_node"), "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(F.col("key").alias("_key"))
+    mixed = stored(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+                   .select(F.col("key").alias("_key")), "mixed-buckets")
     bits = texts.select(F.col("node").alias("_node"), "bits")
     open_ = stored(placed.join(mixed, F.col("key") == F.col("_key")).join(bits, F.col("node") == F.col("_node")).select("key", "node", "component", "bits"), "open-buckets")
     x, y = open_.alias("x"), open_.alias("y")

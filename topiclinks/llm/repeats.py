@@ -156,13 +156,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # ``content`` stands for the text: copies of one text don't make an anchor shared.
     anchors = known.select("id", "content", F.explode(F.arrays_zip("anchors", "places")).alias("at"))
-    shared = anchors.groupBy(F.col("at.anchors").alias("anchor")).agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("anchor")
+    # Stored, so that both sides of the next join are plain shuffles, whose large partitions Spark can split.
+    shared = stored(anchors.groupBy(F.col("at.anchors").alias("anchor")).agg(F.min("content").alias("low"), F.max("content").alias("high"))
+                    .where("low < high").select("anchor"), "shared-anchors")
     places = anchors.join(shared, F.col("at.anchors") == F.col("anchor")).groupBy("id").agg(F.collect_set("at.places").alias("shared")).withColumnRenamed("id", "_id")
     suspects = stored(rows.join(places, F.col("id") == F.col("_id")).join(copies.withColumnRenamed("id", "_copy"), F.col("id") == F.col("_copy"), "left_anti")
                       .select("id", "text", "shared").dropDuplicates(["id"]), "suspects")
 
     windows = suspects.mapInArrow(suspect_windows, suspects.select("id", F.lit(0).alias("start"), F.lit(0).cast("long").alias("window")).schema)
-    earliest = windows.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").withColumnRenamed("window", "_window")
+    earliest = stored(windows.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id"), "repeated-windows").withColumnRenamed("window", "_window")
     later = windows.join(earliest, F.col("window") == F.col("_window")).where("id > first_id")
     starts = later.groupBy("id").agg(F.collect_list("start").alias("starts")).withColumnRenamed("id", "_id")
     out = suspects.select("id", F.lit(0).cast("long").alias("n_removed"), "text").schema
