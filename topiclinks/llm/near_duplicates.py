@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topiclinks.llm.components import components
@@ -19,6 +21,9 @@ REGISTERS = BANDS * ROWS
 # Two signatures of similarity 0.8 differ in 25.6 of the 256 compared bits on average, with a
 # standard deviation of 4.8. This bound is 5 deviations higher.
 MOST_BITS = 50
+# In a shared bucket, each document is compared with so many documents of other classes, the most similar
+# ones by signature, among so many members.
+NEAREST, GROUP = 2, 4096
 
 
 def weighted_shingles(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,10 +127,20 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
 
-def different_bits(x: Column, y: Column) -> Column:
-    """In how many bits two arrays of numbers differ."""
-    return sum((F.bit_count(F.get(x, i).bitwiseXOR(F.get(y, i))) for i in range(1, REGISTERS // 64)),
-               F.bit_count(F.get(x, 0).bitwiseXOR(F.get(y, 0))))
+def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each member of each group, the members of other components whose signatures differ least from its own."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            nodes, components_ = batch.column("nodes")[row].values, batch.column("components")[row].values
+            bits = batch.column("bits")[row].values.to_numpy().view(np.uint64).reshape(len(nodes), -1)
+            component = pc.rank(components_, tiebreaker="dense").to_numpy()
+            for at in range(0, len(nodes), 256):
+                part = slice(at, at + 256)
+                apart = sum(np.bitwise_count(bits[part, None, i] ^ bits[None, :, i]).astype(np.int16) for i in range(bits.shape[1]))
+                apart[component[part, None] == component[None, :]] = REGISTERS
+                near = np.argsort(apart, axis=1, kind="stable")[:, :NEAREST]
+                own, rank = np.nonzero(np.take_along_axis(apart, near, 1) <= MOST_BITS)
+                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(own + at)), nodes.take(pa.array(near[own, rank]))], names=["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,8 +151,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     connected components. A pair of similarity 0.8 shares one of the 32 bands with probability 0.997, one of 0.9 nearly always.
 
     Large groups never become all pairs. Equal texts count as one. In each band's bucket, all members are
-    first compared with one of them, the one that shares most buckets with others. Only members that
-    are still in different classes are then compared with each other, if their signatures are close.
+    first compared with one of them, the one that shares most buckets with others. Where members are
+    still in different classes, each is compared with the nearest ones of other classes by signature, and
+    this is repeated until no two classes join. Buckets of more than 4,096 members are dealt anew into groups each time.
 
     A null text, or one without words, links only to equal texts, a null one to none. A row with a null id gets a null class.
     """
@@ -167,18 +183,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
         out = pairs.select("a", "b", F.lit(0.0).alias("similarity")).schema
         return stored(both.mapInArrow(compare, out).where(F.col("similarity") >= threshold).select("a", "b"), "verified")
 
-    links = verified(first_pairs)
-    classes = stored(components(links), "classes").withColumnRenamed("node", "_node")
-    placed = members.join(classes, F.col("node") == F.col("_node"), "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = stored(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-                   .select(F.col("key").alias("_key")), "mixed-buckets")
+    tested = stored(first_pairs, "pairs")
+    links = verified(tested)
     bits = texts.select(F.col("node").alias("_node"), "bits")
-    open_ = stored(placed.join(mixed, F.col("key") == F.col("_key")).join(bits, F.col("node") == F.col("_node")).select("key", "node", "component", "bits"), "open-buckets")
-    x, y = open_.alias("x"), open_.alias("y")
-    close = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & (
-        different_bits(F.col("x.bits"), F.col("y.bits")) <= MOST_BITS)
-    more = x.join(y, close).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    classes = components(links.unionAll(verified(more))).withColumnRenamed("node", "_node")
+    for round_ in itertools.count():
+        classes = stored(components(links), "classes").withColumnRenamed("node", "_node")
+        placed = members.join(classes, F.col("node") == F.col("_node"), "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+        mixed = stored(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+                       .where("low < high").select(F.col("key").alias("_key"), F.ceil(F.col("n") / GROUP).alias("groups")), "mixed-buckets")
+        open_ = placed.join(mixed, F.col("key") == F.col("_key")).join(bits, F.col("node") == F.col("_node"))
+        groups = open_.groupBy("key", F.pmod(F.xxhash64("node", F.lit(round_)), "groups").alias("group")).agg(
+            F.collect_list("node").alias("nodes"), F.collect_list("component").alias("components"), F.flatten(F.collect_list("bits")).alias("bits"))
+        near = groups.select("nodes", "components", "bits").mapInArrow(closest, first_pairs.schema)
+        near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = stored(near.join(tested.toDF("_a", "_b"), (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b")), "left_anti"), "pairs")
+        tested, found = tested.unionAll(pairs), verified(pairs)
+        if found.isEmpty():
+            break
+        links = found.unionAll(classes.select(F.col("_node").alias("a"), F.col("component").alias("b")))
 
     by_copy = texts.join(classes, F.col("node") == F.col("_node"), "left").select(F.col("copy").alias("_copy"), F.coalesce("component", "node").alias("class_id"))
     known = signed.select("id", "copy").join(by_copy, F.col("copy") == F.col("_copy")).select("id", "class_id")
