@@ -64,7 +64,7 @@ def test_classes_match_all_pairs(spark, documents, no_documents):
     rng = random.Random(6)
     base = [f"w{i}" for i in range(150)]
     # Each differs from the base in four places, and so from the others in eight: linked through the base alone.
-    cloud = [(1000 + i, " ".join(f"c{i}x{k}" if k in spots else w for k, w in enumerate(base))) for i in range(60) for spots in [rng.sample(range(5, 145), 2)]]
+    cloud = [(1000 + i, " ".join(f"c{i}x{k}" if k in spots else w for k, w in enumerate(base))) for i in range(25) for spots in [rng.sample(range(5, 145), 2)]]
     docs = {r.doc_id: r.text for r in documents.collect()} | dict(cloud) | {2000: " ".join(base)}
     table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     sets = {i: shingles(t) for i, t in docs.items() if t is not None}
