@@ -179,3 +179,21 @@ def test_any_title_survives_a_dump_round_trip(spark, tmp_path_factory, titles):
                                       encoding="utf-8")
     scan = mysql_dump.read_pagelinks_dump(spark, str(folder / "links.sql"))
     assert sorted((r.pl_from, r.pl_title) for r in scan.rows.collect()) == list(enumerate(titles))
+
+
+def test_broken_tuples_cost_no_good_ones(spark, tmp_path):
+    good = {i: f"({i},0,'Title_{i}',0)" for i in (1, 3, 5)}
+    line = f"{good[1]},(2,0,'Bro'ken,0),{good[3]},(4,0,'Bro'ken,0),{good[5]};"
+    (tmp_path / "links.sql").write_text("INSERT INTO `pagelinks` VALUES " + line + "\n")
+    scan = mysql_dump.read_pagelinks_dump(spark, str(tmp_path / "links.sql"))
+    assert sorted(r.pl_from for r in scan.rows.collect()) == [1, 3, 5]
+    assert scan.malformed.count() > 0
+
+
+def test_record_after_a_truncated_one_is_read(spark, tmp_path):
+    page = ("<page><title>T{0}</title><ns>0</ns><id>{0}</id><revision><id>9</id>"
+            "<timestamp>2020-01-02T03:04:05Z</timestamp><text>x</text></revision></page>\n")
+    (tmp_path / "dump.xml").write_text("<mediawiki>\n" + page.format(1) + page.format(2)[:70] + "\n" + page.format(3) + "</mediawiki>")
+    scan = xml_dump.read_article_dump(spark, str(tmp_path / "dump.xml"))
+    assert sorted(r.page_id for r in scan.rows.collect()) == [1, 3]
+    assert scan.truncated.count() == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from topiclinks.operators import graph, links
 from topiclinks.streaming import link_stream
+from topiclinks.tablequeries import linkgraph, streams
 
 PAGE_SCHEMA = "page_id bigint, page_namespace int, page_title string, page_is_redirect int, page_len bigint"
 LINK_SCHEMA = "pl_from bigint, pl_namespace int, pl_title string, pl_from_namespace int"
@@ -66,3 +67,11 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     batch = spark.createDataFrame(BATCHES[1], LINK_SCHEMA)
     state.process_batch(batch, 1)
     assert sorted(map(tuple, state.edges().collect())) == before == _batch_edges(spark, BATCHES)
+
+
+def test_table_of_many_files_streams_like_one_file(spark, tiny, tmp_path):
+    for name in ("page", "pagelinks"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got, want = (sorted(map(tuple, f(spark, str(folder)).collect())) for f, folder in (
+        (streams.stream_resolved_edges, tmp_path), (linkgraph.drop_unresolved, tiny)))
+    assert got == want and got

@@ -1,13 +1,15 @@
 """Wikitext cleaning and tokenising as built-in column expressions.
 
 Everything is a chain of ``regexp_replace`` / ``regexp_extract_all`` calls and
-higher-order array functions, so it runs inside whole-stage code generation on
-the JVM with no Python in the loop.  Nested templates and tables are not regular;
-they are removed innermost-first, repeated a fixed number of rounds (``depth``).
+higher-order array functions, so it runs on the JVM with no Python in the loop.
+Nested templates, tables and links are not regular; they are removed
+innermost-first, in as many rounds as the text nests them.
 """
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,27 +22,27 @@ NAMESPACE_PREFIXES = ("Talk", "User", "User talk", "Wikipedia", "Project", "File
                       "Template", "Help", "Category", "Portal", "Draft", "Module", "Special", "Media", "Book",
                       "WikiProject", "TimedText")
 
-# Named HTML entities decoded after markup removal.
-NAMED_ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
-                  ("&ndash;", "–"), ("&mdash;", "—"), ("&amp;", "&"))
+# All named HTML entities, without the ampersand; a non-breaking space becomes a plain one.
+NAMED_ENTITIES = {name: char for name, char in html5.items() if name.endswith(";")} | {"nbsp;": " "}
 
 _NS = "|".join(DROPPED_LINK_PREFIXES)
 _COMMENT = r"(?s)<!--.*?-->"
 _REF_EMPTY = r"(?is)<ref\b[^>]*/>"
 _REF = r"(?is)<ref\b[^>]*>.*?</ref\s*>"
 _MATH = r"(?is)<math\b[^>]*>.*?</math\s*>"
-_TEMPLATE = r"\{\{[^{}]*\}\}"
+# The innermost template: no double braces inside, but maybe single ones.
+_TEMPLATE = r"\{\{[^{}]*+(?:(?:\{[^{}]*+\}|\{(?!\{)|\}(?!\}))[^{}]*+)*+\}\}"
 _TABLE = r"(?s)\{\|(?:(?!\{\||\|\}).)*\|\}"
-_PIPED_LINK = r"\[\[(?!(?i:" + _NS + r")\s*:)[^\[\]|]*\|([^\[\]]*)\]\]"
-_PLAIN_LINK = r"\[\[(?!(?i:" + _NS + r")\s*:)([^\[\]|]*)\]\]"
+_PIPED_LINK = r"\[\[(?!\s*(?i:" + _NS + r")\s*:)[^\[\]|]*\|([^\[\]]*)\]\]"
+_PLAIN_LINK = r"\[\[(?!\s*(?i:" + _NS + r")\s*:)([^\[\]|]*)\]\]"
 _DROPPED_LINK = r"\[\[\s*(?i:" + _NS + r")\s*:[^\[\]]*\]\]"
 _EXTERNAL_LINK = r"\[(?i:https?|ftp)://[^\s\]]*\s*([^\]]*)\]"
 _BARE_URL = r"(?i)\b(?:https?|ftp)://[^\s<>\[\]{}|]*"
 _TAG = r"<[^<>]*>"
 _QUOTES = r"'{2,}"
 _HEADING = r"(?md)^[ \t]*=+[ \t]*(.*?)[ \t]*=+[ \t]*$"
-# Numeric entities, runs of other characters, and a lone '&'.
-_ENTITY_PIECES = r"(?s)&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});|[^&]+|&"
+# Numeric and named entities, runs of other characters, and a lone '&'.
+_ENTITY_PIECES = r"(?s)&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});|&[A-Za-z][A-Za-z0-9]*;|[^&]+|&"
 
 
 def _code_point_char(ref: Column) -> Column:
@@ -52,25 +54,48 @@ def _code_point_char(ref: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric (``&#233;``, ``&#xE9;``) and common named HTML entities, once.
+    """Decode numeric (``&#233;``, ``&#xE9;``) and named HTML entities, once.
 
-    The text is cut into numeric entities and the runs between them and each piece
+    The text is cut into entities and the runs between them and each piece
     is decoded on its own, so the (possibly long) input expression is evaluated once.
     """
     pieces = F.regexp_extract_all(text, F.lit(_ENTITY_PIECES), 0)
+    # A constant map, built once while the query is planned.
+    names = F.str_to_map(F.lit("\x01".join(f"{name}\x02{char}" for name, char in NAMED_ENTITIES.items())), F.lit("\x01"), F.lit("\x02"))
 
     def one(p):
         numeric = p.startswith("&#") & p.endswith(";") & (F.char_length(p) > 3)
         body = F.substring(p, F.lit(3), F.char_length(p) - 3)
-        return F.when(numeric, F.coalesce(_code_point_char(body), p)).otherwise(p)
+        named = p.startswith("&") & p.endswith(";")
+        return (F.when(numeric, F.coalesce(_code_point_char(body), p))
+                .when(named, F.coalesce(F.try_element_at(names, F.substring(p, F.lit(2), F.char_length(p))), p)).otherwise(p))
+
+    return F.array_join(F.transform(pieces, one), "")
+
+
+def _nesting(text: Column, opening: str, closing: str) -> Column:
+    """How deep ``text`` nests pairs of these marks (regular expressions for two characters each)."""
+    marks = F.regexp_extract_all(text, F.lit(f"{opening}|{closing}"), 0)
+    closers = F.filter(marks, lambda m: m.rlike(closing))
+    depth = F.aggregate(
+        marks, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda s, m: F.struct(F.when(m.rlike(closing), F.greatest(s["now"] - 1, F.lit(0))).otherwise(s["now"] + 1).alias("now"),
+                              F.greatest(s["most"], F.when(m.rlike(closing), 0).otherwise(s["now"] + 1)).alias("most")),
+        lambda s: s["most"])
+    return F.least(depth, F.size(closers))
+
+
+def _innermost_first(text: Column, opening: str, closing: str, step) -> Column:
+    """Apply ``step`` to ``text`` once for each level of nesting."""
+    def rounds(t):
+        levels = F.sequence(F.lit(0), _nesting(t, opening, closing))
+        return F.aggregate(levels, t, lambda out, level: F.when(level > 0, step(out)).otherwise(out))
 
-    out = F.array_join(F.transform(pieces, one), "")
-    for name, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(name), F.lit(char))
-    return out
+    # The one-element array keeps the expression behind ``text`` from being copied into every use.
+    return F.get(F.transform(F.array(text), rounds), 0)
 
 
-def strip_markup(text: Column, depth: int = 8) -> Column:
+def strip_markup(text: Column) -> Column:
     """Wikitext to readable text.
 
     Comments, references, math, templates (nested), tables (nested), category and
@@ -83,13 +108,9 @@ def strip_markup(text: Column, depth: int = 8) -> Column:
     t = F.regexp_replace(t, _REF_EMPTY, "")
     t = F.regexp_replace(t, _REF, "")
     t = F.regexp_replace(t, _MATH, "")
-    for _ in range(depth):
-        t = F.regexp_replace(t, _TEMPLATE, "")
-        t = F.regexp_replace(t, _TABLE, "")
-    for _ in range(depth):
-        t = F.regexp_replace(t, _PIPED_LINK, "$1")
-        t = F.regexp_replace(t, _PLAIN_LINK, "$1")
-        t = F.regexp_replace(t, _DROPPED_LINK, "")
+    t = _innermost_first(t, r"\{[{|]", r"[|}]\}", lambda x: F.regexp_replace(F.regexp_replace(x, _TEMPLATE, ""), _TABLE, ""))
+    t = _innermost_first(t, r"\[\[", r"\]\]", lambda x: F.regexp_replace(
+        F.regexp_replace(F.regexp_replace(x, _PIPED_LINK, "$1"), _PLAIN_LINK, "$1"), _DROPPED_LINK, ""))
     t = F.regexp_replace(t, _EXTERNAL_LINK, "$1")
     t = F.regexp_replace(t, _BARE_URL, "")
     t = F.regexp_replace(t, _TAG, "")

@@ -38,9 +38,9 @@ def text_documents(articles: DataFrame) -> DataFrame:
     return content_rows(articles).dropDuplicates(["page_id"])
 
 
-def strip_markup(docs: DataFrame, depth: int = 8) -> DataFrame:
+def strip_markup(docs: DataFrame) -> DataFrame:
     """``page_id, title, text`` with wiki markup removed from the text."""
-    return docs.select("page_id", "title", markup.strip_markup(F.col("text"), depth).alias("text"))
+    return docs.select("page_id", "title", markup.strip_markup(F.col("text")).alias("text"))
 
 
 def tokenize(docs: DataFrame, min_len: int = 2, max_len: int = 15) -> DataFrame:

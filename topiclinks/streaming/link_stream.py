@@ -136,7 +136,7 @@ def link_rows_stream(spark: SparkSession, folder: str, file_glob: str | None = N
                      max_files_per_trigger: int = 1) -> DataFrame:
     """Link rows of the Parquet files in ``folder`` (optionally only names matching ``file_glob``) as a stream.
 
-    New files dropped into the folder are picked up as they arrive, a few per micro-batch.
+    New files dropped into the folder are picked up as they arrive, at most ``max_files_per_trigger`` per micro-batch.
     """
     reader = spark.readStream.schema(LINK_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
