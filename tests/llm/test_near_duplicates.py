@@ -6,10 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from made_up import words
 from topiclinks.llm.components import components
-from topiclinks.llm.near_duplicates import keep_one_of_each, near_duplicates, probability_jaccard, signatures
+from topiclinks.llm.near_duplicates import keep_one_of_each, likely_among, near_duplicates, probability_jaccard, signatures
 
 
 def shingles(text: str) -> Counter:
@@ -82,3 +83,10 @@ def test_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "a b"), (3, "a b"), (4, "a b"), (5, None), (6, None)], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == sorted([(None, None)] * 2 + [(3, 3)] * 2 + [(4, 3), (5, 5), (6, 6)], key=str)
     assert sorted((r.doc_id for r in keep_one_of_each(docs).collect()), key=str) == sorted([None, None, 3, 5, 6], key=str)
+
+
+def test_rows_without_candidates_are_told_apart(spark):
+    rows = spark.range(20000).withColumn("text", F.lit("x"))
+    found = {r.id for r in likely_among(rows, rows.where("id % 10 = 3").select(F.col("id").alias("_node"))).collect()}
+    assert {i for i in range(20000) if i % 10 == 3} <= found and len(found) < 2200
+    assert likely_among(rows, rows.where("false").select(F.col("id").alias("_node"))).isEmpty()

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topiclinks.llm.components import components
@@ -24,6 +24,8 @@ MOST_BITS = 50
 # In a shared bucket, each document is compared with so many documents of other classes, the most similar
 # ones by signature, among so many members.
 NEAREST, GROUP = 2, 4096
+# Size of the bitmap that tells most texts without a candidate apart: 8 MB, whatever the number of documents.
+BITMAP_BITS = 1 << 26
 
 
 def weighted_shingles(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,6 +145,22 @@ def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([nodes.take(pa.array(own + at)), nodes.take(pa.array(near[own, rank]))], names=["a", "b"])
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids`` (column ``_node``), and few others.
+
+    The ids' hashes are marked in a bitmap of fixed size, which is broadcast. So the texts of most other rows never enter a shuffle.
+    """
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(BITMAP_BITS)) + 1
+
+    marks = ids.groupBy(F.bitmap_bucket_number(place("_node")).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place("_node"))).alias("_marks"))
+    at = F.bitmap_bit_position(place("id"))
+    byte = F.conv(F.hex(F.substring("_marks", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("long")) > 0
+    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(place("id")) == F.col("_bucket")) & marked, "left_semi")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``class_id`` (the smallest id of its class) for each row of ``docs``.
 
@@ -175,7 +193,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
         F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
     wanted = members.select(F.col("node").alias("_node")).distinct()
-    bodies = stored(rows.join(wanted, F.col("id") == F.col("_node")).select("id", "text").dropDuplicates(["id"]), "candidate-texts")
+    bodies = stored(likely_among(rows, wanted).join(wanted, F.col("id") == F.col("_node")).select("id", "text").dropDuplicates(["id"]), "candidate-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
         left, right = bodies.toDF("_a", "text_a"), bodies.toDF("_b", "text_b")
