@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("page", "pagelinks", "articles", "cluster_labels", "topic_mixtures", "namespaces")
+TABLES = ("page", "pagelinks", "link_snapshots", "articles", "cluster_labels", "topic_mixtures", "namespaces")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

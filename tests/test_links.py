@@ -140,3 +140,23 @@ def test_maintenance_reports(spark):
     wanted = graph.wanted_titles(g.article_links, g.pages)
     assert [(r.pl_title, r.page_id) for r in maintenance.case_variant_links(wanted, g.article_pages).collect()] == \
         [("alpha", 1)]
+
+
+def test_redirect_chains_have_no_longest_length(spark):
+    """Redirects R1 to R40 lead to an article, C1 to C3 run in circles and D leads into them, B1 and B2 end nowhere."""
+    targets = {f"R{i}": f"R{i + 1}" for i in range(1, 40)} | {"R40": "Goal", "C1": "C2", "C2": "C3", "C3": "C1", "D": "C1",
+                                                              "B1": "B2", "B2": "Missing"}
+    ids = {title: i for i, title in enumerate([*targets, "Goal"], 1)}
+    pages = spark.createDataFrame([(i, t, int(t != "Goal"), 9) for t, i in ids.items()],
+                                  "page_id bigint, page_title string, page_is_redirect int, page_len bigint")
+    rows = spark.createDataFrame([(ids[t], to) for t, to in targets.items()], "pl_from bigint, pl_title string")
+    found = maintenance.redirect_chains(links.title_catalog(pages, rows), pages.where("page_is_redirect = 1"))
+    want = {(f"R{i}", 41 - i, ids["Goal"]) for i in range(1, 40)} | {(t, None, None) for t in ("C1", "C2", "C3", "D")}
+    assert {(r.page_title, r.hops, r.final_page_id) for r in found.collect()} == want | {("B1", 2, None)}
+
+
+def test_link_changes(spark):
+    before = spark.createDataFrame([(1, 2), (1, 2), (3, 3), (4, 1)], "src bigint, dst bigint")
+    after = spark.createDataFrame([(1, 2), (3, 3), (5, 1), (5, 1)], "src bigint, dst bigint")
+    assert {tuple(r) for r in maintenance.link_changes(before, after).collect()} == {(4, 1, "removed"), (5, 1, "added")}
+    assert maintenance.link_changes(before, before).isEmpty()

@@ -120,12 +120,12 @@ def test_edge_list_with_repeated_headers(spark, tmp_path):
 
 
 def test_union_parts_takes_run_from_folder(spark, tmp_path):
-    for run, rows in (("run_a", [(1, 0), (2, 1), (2, 1)]), ("run_b", [(1, 5)])):
+    for run, rows in (("run_a", [(1, 0), (2, 1), (2, 1)]), ("k means+é 5%", [(1, 5)])):
         df = spark.createDataFrame(rows, "page_id bigint, cluster int")
         csv_tables.write_csv_table(df, str(tmp_path / "runs" / run), parts=2)
     got = csv_tables.union_parts(spark, str(tmp_path / "runs" / "*"), "page_id bigint, cluster int")
-    assert sorted(map(tuple, got.collect())) == [("run_a", 1, 0), ("run_a", 2, 1), ("run_a", 2, 1),
-                                                 ("run_b", 1, 5)]
+    assert sorted(map(tuple, got.collect())) == [("k means+é 5%", 1, 5), ("run_a", 1, 0), ("run_a", 2, 1),
+                                                 ("run_a", 2, 1)]
 
 
 def test_article_index_file_keeps_commas(spark, tmp_path):

@@ -42,8 +42,14 @@ def write_csv_table(df: DataFrame, path: str, parts: int | None = None, mode: st
 
 
 def read_csv_table(spark: SparkSession, path, schema: StructType | str | None = None) -> DataFrame:
-    """Read headed CSV written by :func:`write_csv_table`; with ``schema`` no inference happens."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    """Read headed CSV written by :func:`write_csv_table`; with ``schema`` no inference happens.
+
+    A file whose text may hold line breaks is read by one task; files of numbers alone are split.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    has_text = schema is None or any(f.dataType.typeName() == "string" for f in schema.fields)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", has_text)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -79,5 +85,6 @@ def read_edge_list(spark: SparkSession, path, weighted: bool = True) -> tuple[Da
 def union_parts(spark: SparkSession, paths, schema: StructType | str) -> DataFrame:
     """Union headed CSV parts from several run folders, adding ``run`` = the parent folder name."""
     df = read_csv_table(spark, paths, schema)
-    run = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
+    # The path is URL-encoded, except that a plus sign stands for itself.
+    run = F.url_decode(F.replace(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
     return df.select(run.alias("run"), *df.columns)

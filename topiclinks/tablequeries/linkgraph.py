@@ -182,3 +182,18 @@ def cluster_link_density(spark: SparkSession, tables_dir: str, run: str = "kmean
     g = _graph(spark, tables_dir)
     labels = read_table(spark, tables_dir, "cluster_labels").where(F.col("run") == run)
     return maintenance.cluster_link_density(g.edges, labels)
+
+
+def link_graph_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolved links that came or went between the two latest link snapshots."""
+    page, snapshots = read_table(spark, tables_dir, "page"), read_table(spark, tables_dir, "link_snapshots")
+    dates = snapshots.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).limit(2).collect()
+    if len(dates) < 2:
+        return spark.createDataFrame([], "src bigint, dst bigint, change string")
+    after, before = (links.link_graph(page, snapshots.where(F.col("snapshot_date") == day)) for day, in dates)
+    return maintenance.link_changes(before, after)
+
+
+def reconcile_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages about which the page snapshot and the article dump disagree."""
+    return maintenance.dump_differences(read_table(spark, tables_dir, "page"), read_table(spark, tables_dir, "articles"))

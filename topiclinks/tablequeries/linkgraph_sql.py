@@ -158,17 +158,17 @@ starts AS (
   FROM red r JOIN step s ON s.title = r.page_title
   WHERE s.target IN (SELECT page_title FROM red) AND s.target NOT IN (SELECT page_title FROM art)),
 walk AS (
-  SELECT page_id, page_title, cur, 1 AS hops FROM starts
+  SELECT page_id, page_title, cur, 1 AS hops, [cur] AS seen, false AS circular FROM starts
   UNION ALL
-  SELECT w.page_id, w.page_title, s.target, w.hops + 1
+  SELECT w.page_id, w.page_title, s.target, w.hops + 1, list_append(w.seen, s.target), list_contains(w.seen, s.target)
   FROM walk w JOIN step s ON s.title = w.cur
-  WHERE w.cur NOT IN (SELECT page_title FROM art) AND w.hops <= 10),
+  WHERE w.cur NOT IN (SELECT page_title FROM art) AND NOT w.circular),
 ends AS (
-  SELECT page_id, page_title, max(hops) AS hops FROM walk GROUP BY page_id, page_title)
-SELECT e.page_id, e.page_title, CAST(e.hops AS INTEGER) AS hops,
-       (SELECT min(d.dst) FROM walk w JOIN direct d ON d.title = w.cur
-        WHERE w.page_id = e.page_id AND w.hops = e.hops AND e.hops <= 10) AS final_page_id
-FROM ends e"""
+  SELECT page_id, page_title, max(hops) AS hops, arg_max(cur, hops) AS cur, bool_or(circular) AS circular
+  FROM walk GROUP BY page_id, page_title)
+SELECT e.page_id, e.page_title, CASE WHEN NOT circular THEN CAST(e.hops AS INTEGER) END AS hops,
+       CASE WHEN NOT circular THEN d.dst END AS final_page_id
+FROM ends e LEFT JOIN direct d ON d.title = e.cur"""
 
 CLUSTER_LINK_DENSITY_SQL = LINK_RESOLUTION_CTES + """,
 lab AS (SELECT DISTINCT page_id, cluster FROM cluster_labels WHERE run = 'kmeans_k100_pass1'),
@@ -179,3 +179,30 @@ sizes AS (SELECT cluster, count(*) AS pages FROM lab GROUP BY cluster)
 SELECT s.cluster, s.pages, coalesce(p.links, 0) AS links, coalesce(p.internal_links, 0) AS internal_links,
        p.internal_links / p.links AS internal_share
 FROM sizes s LEFT JOIN per p USING (cluster)"""
+
+
+def _edges_at(day: str) -> str:
+    rows = f"FROM link_snapshots WHERE snapshot_date = ({day}) AND"
+    return LINK_RESOLUTION_CTES.replace("FROM pagelinks WHERE", rows) + "SELECT DISTINCT src, dst FROM e"
+
+
+_LAST_DAY = "SELECT max(snapshot_date) FROM link_snapshots"
+LINK_GRAPH_GROWTH_SQL = f"""
+WITH later AS ({_edges_at(_LAST_DAY)}),
+earlier AS ({_edges_at(f"{_LAST_DAY} WHERE snapshot_date < ({_LAST_DAY})")})
+SELECT src, dst, 'added' AS change FROM (FROM later EXCEPT FROM earlier)
+UNION ALL
+SELECT src, dst, 'removed' FROM (FROM earlier EXCEPT FROM later)"""
+
+RECONCILE_DUMPS_SQL = """
+WITH p AS (SELECT DISTINCT page_id, page_namespace, page_title, page_is_redirect, page_latest FROM page),
+a AS (SELECT DISTINCT page_id, ns, title, revision_id,
+             redirect_title IS NOT NULL OR coalesce(regexp_matches(text, '^\\s*#redirect', 'i'), false) AS redirects
+      FROM articles),
+b AS (SELECT * FROM p FULL JOIN a USING (page_id) WHERE page_namespace = 0 OR ns = 0)
+SELECT page_id, 'not_in_articles' AS issue FROM b WHERE ns IS NULL
+UNION ALL SELECT page_id, 'not_in_page' FROM b WHERE page_namespace IS NULL
+UNION ALL SELECT page_id, 'namespace' FROM b WHERE page_namespace <> ns
+UNION ALL SELECT page_id, 'title' FROM b WHERE page_namespace = 0 AND ns = 0 AND replace(page_title, '_', ' ') <> title
+UNION ALL SELECT page_id, 'redirect' FROM b WHERE (page_is_redirect = 1) <> redirects
+UNION ALL SELECT page_id, 'revision' FROM b WHERE page_latest <> revision_id"""
