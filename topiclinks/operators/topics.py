@@ -22,9 +22,10 @@ from pyspark.sql.window import Window
 
 
 def tfidf_vectors(kept: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
-    """``page_id, features``: sparse L2-normalised TF-IDF vectors indexed by ``term_id``.
+    """``page_id, known_tokens, features``: sparse L2-normalised TF-IDF vectors indexed by ``term_id``.
 
-    Documents whose terms were all pruned get an all-zero vector.
+    ``known_tokens`` counts the tokens that are in the vocabulary, repeats included.  Documents
+    whose terms were all pruned get an all-zero vector.
     """
     rows = vocab.select("term_id", "term", "df").orderBy("term_id").collect()
     terms = [r["term"] for r in rows]
@@ -32,8 +33,17 @@ def tfidf_vectors(kept: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
     counts = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="_tf")
     scaled = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_w")
     unit = Normalizer(p=2.0, inputCol="_w", outputCol="features")
+    known = F.aggregate(F.unwrap_udt("_tf")["values"], F.lit(0.0), lambda total, n: total + n).cast("long")
     return unit.transform(scaled.transform(counts.transform(kept.select("page_id", "tokens")))).select(
-        "page_id", "features")
+        "page_id", known.alias("known_tokens"), "features")
+
+
+def vector_entries(vectors: DataFrame) -> DataFrame:
+    """``page_id, term_id, weight``: the entries of sparse vectors other than 0, without a shuffle."""
+    sparse = F.unwrap_udt("features")
+    return (vectors.select("page_id", F.explode(F.arrays_zip(sparse["indices"].alias("term_id"),
+                                                             sparse["values"].alias("weight"))).alias("e"))
+            .select("page_id", "e.term_id", "e.weight").where(F.col("weight") != 0))
 
 
 def lda_settings(n_docs: int, k: int = 100, passes: int = 1, batch_size: int = 2000) -> dict:
@@ -73,6 +83,15 @@ def document_topics(model, vectors: DataFrame, min_prob: float = 0.01) -> DataFr
             .select("page_id", F.col("topic").cast("int").alias("topic"), "prob"))
 
 
+def topic_mixtures(model, vectors: DataFrame, min_prob: float = 0.0) -> DataFrame:
+    """``vectors`` with ``weights``, one per topic, in place of ``features``; those under ``min_prob`` are 0.
+
+    A document without known words has only zeros.
+    """
+    weights = F.transform(vector_to_array("topic_distribution"), lambda p: F.when(p >= min_prob, p).otherwise(F.lit(0.0)))
+    return model.transform(vectors).withColumn("weights", weights).drop("features", "topic_distribution")
+
+
 def top_terms(terms_by_topic: DataFrame, vocab: DataFrame, n: int = 10) -> DataFrame:
     """``topic, rank, term, weight``: the ``n`` heaviest terms per topic, ties by smaller term id."""
     w = Window.partitionBy("topic").orderBy(F.desc("weight"), F.asc("term_id"))

@@ -7,6 +7,9 @@ when done, and not written again by a resumed run):
 * ``bow/`` and ``tfidf/`` -- Matrix Market corpora, rows = ``doc_no + 1``
 * ``docs_metadata/`` -- ``doc_no, page_id, title`` (Parquet) linking rows to pages
 
+Kept articles, index and vocabulary are stages under ``out_dir/stages``, which a
+resumed run reads instead of cleaning the texts again.
+
 ``export_index`` writes ``index/`` ('page_id, title ' lines in doc_no order),
 ``bow/`` and ``docs_metadata/``.
 """
@@ -18,31 +21,37 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from topiclinks.operators import text
+from topiclinks.operators import text, topics
 from topiclinks.sources.corpus_files import write_article_index, write_matrix_market, write_vocabulary
-from topiclinks.sources.stages import is_complete, mark_complete, new_attempt
+from topiclinks.sources.stages import is_complete, mark_complete, materialize, new_attempt
 
 log = logging.getLogger(__name__)
 
 
 @dataclass
 class Corpus:
-    kept: DataFrame     # page_id, title, tokens, n_tokens (persisted)
+    kept: DataFrame     # page_id, title, tokens, n_tokens
     n_docs: int
     index: DataFrame    # doc_no, page_id, title
     vocab: DataFrame    # term_id, term, df
     bow: DataFrame      # page_id, term_id, tf
-    tfidf: DataFrame    # page_id, term_id, weight
+
+    @property
+    def tfidf(self) -> DataFrame:
+        """``page_id, term_id, weight``; needs a vocabulary that is not empty."""
+        return topics.vector_entries(topics.tfidf_vectors(self.kept, self.vocab, self.n_docs))
 
 
-def build(articles: DataFrame, min_df: int = 20, max_df: float = 0.1, size: int = 100000,
+def build(articles: DataFrame, out_dir: str, min_df: int = 20, max_df: float = 0.1, size: int = 100000,
           min_tokens: int = 50) -> Corpus:
-    kept = text.kept_articles(articles, min_tokens).persist()
+    """Clean and number the articles and choose the vocabulary, each as a stage under ``out_dir/stages``."""
+    spark, stages = articles.sparkSession, f"{out_dir}/stages"
+    kept = materialize(spark, f"{stages}/kept", lambda: text.kept_articles(articles, min_tokens))
     n_docs = kept.count()
-    index = text.article_index(kept).persist()
-    vocab = text.prune_vocabulary(text.build_vocabulary(kept), n_docs, min_df, max_df, size).persist()
-    bow = text.bag_of_words(kept, vocab)
-    return Corpus(kept, n_docs, index, vocab, bow, text.tfidf(bow, vocab, n_docs))
+    index = materialize(spark, f"{stages}/index", lambda: text.article_index(kept))
+    vocab = materialize(spark, f"{stages}/vocabulary", lambda: text.prune_vocabulary(
+        text.build_vocabulary(kept), n_docs, min_df, max_df, size))
+    return Corpus(kept, n_docs, index, vocab, text.bag_of_words(kept, vocab))
 
 
 def _by_doc_no(matrix: DataFrame, index: DataFrame) -> DataFrame:
@@ -52,7 +61,7 @@ def _by_doc_no(matrix: DataFrame, index: DataFrame) -> DataFrame:
 def vectorize(articles: DataFrame, out_dir: str, min_df: int = 20, max_df: float = 0.1,
               size: int = 100000) -> Corpus:
     """Build and write the corpus; raises ``EmptyVocabularyError`` when pruning leaves no term."""
-    corpus = build(articles, min_df, max_df, size)
+    corpus = build(articles, out_dir, min_df, max_df, size)
     text.require_terms(corpus.vocab)
     spark = articles.sparkSession
     if is_complete(spark, out_dir):
@@ -76,7 +85,7 @@ def export_index(articles: DataFrame, out_dir: str, min_df: int = 20, max_df: fl
 
     An empty vocabulary still gives an index; the corpus then has no entries.
     """
-    corpus = build(articles, min_df, max_df, size)
+    corpus = build(articles, out_dir, min_df, max_df, size)
     spark = articles.sparkSession
     if is_complete(spark, out_dir):
         log.info("index files in %s are complete; not written again", out_dir)

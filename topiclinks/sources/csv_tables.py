@@ -82,6 +82,13 @@ def read_edge_list(spark: SparkSession, path, weighted: bool = True) -> tuple[Da
     return edges, skipped
 
 
+def read_labels(spark: SparkSession, path, id_col: str = "page_id", cluster_col: str = "cluster") -> DataFrame:
+    """``page_id, cluster`` from headed CSV with these two columns; header lines may recur inside the data."""
+    rows = spark.read.options(**CSV_OPTIONS).csv(path)
+    labels = rows.select(F.col(id_col).try_cast("long").alias("page_id"), F.col(cluster_col).try_cast("int").alias("cluster"))
+    return labels.where(F.col("page_id").isNotNull() & F.col("cluster").isNotNull())
+
+
 def union_parts(spark: SparkSession, paths, schema: StructType | str) -> DataFrame:
     """Union headed CSV parts from several run folders, adding ``run`` = the parent folder name."""
     df = read_csv_table(spark, paths, schema)

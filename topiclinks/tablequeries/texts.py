@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topiclinks.operators import text
+from topiclinks.operators import text, topics
 from topiclinks.session import new_work_dir, read_table
 
 
@@ -64,8 +64,7 @@ def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L2-normalised TF-IDF weights per kept article and term."""
-    kept, vocab, n_docs = pruned_vocabulary(spark, tables_dir)
-    return text.tfidf(text.bag_of_words(kept, vocab), vocab, n_docs)
+    return topics.vector_entries(topics.tfidf_vectors(*pruned_vocabulary(spark, tables_dir)))
 
 
 def segment_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
