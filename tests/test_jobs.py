@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from topiclinks.operators import text
+from topiclinks.operators import text, topics
 from topiclinks.plans import end_to_end, text_corpus, topic_model
 from topiclinks.session import read_table
 from topiclinks.sources import csv_tables, stages
@@ -76,6 +76,13 @@ def test_topic_model_needs_terms(spark, tmp_path):
         topic_model.run(_articles(spark, n=3), str(tmp_path / "topics"), k=3, min_df=100)
 
 
+def test_vectors_have_no_entries_without_terms(spark):
+    kept = text.kept_articles(_articles(spark, n=3))
+    vocab = text.prune_vocabulary(text.build_vocabulary(kept), 3, min_df=100)
+    vectors = topics.tfidf_vectors(kept, vocab, 3)
+    assert vectors.count() == 3 and topics.vector_entries(vectors).isEmpty()
+
+
 def test_topics_from_corpus_files(spark, tmp_path):
     # One document has only words that pruning drops.
     rare = spark.createDataFrame([(77, 0, "Rare", None, "seldom " * 60)], "page_id long, ns int, title string, redirect_title string, text string")

@@ -28,8 +28,9 @@ def tfidf_vectors(kept: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
     whose terms were all pruned get an all-zero vector.
     """
     rows = vocab.select("term_id", "term", "df").orderBy("term_id").collect()
-    terms = [r["term"] for r in rows]
-    idf = [math.log2(n_docs / r["df"]) for r in rows]
+    # Spark refuses an empty vocabulary; no token is an empty string.
+    terms = [r["term"] for r in rows] or [""]
+    idf = [math.log2(n_docs / r["df"]) for r in rows] or [0.0]
     counts = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="_tf")
     scaled = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_w")
     unit = Normalizer(p=2.0, inputCol="_w", outputCol="features")
