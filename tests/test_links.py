@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from topiclinks.operators import clustering, graph, links, maintenance
-from topiclinks.operators.skew import hot_keys
 
 PAGE_SCHEMA = "page_id bigint, page_namespace int, page_title string, page_is_redirect int, page_len bigint"
 LINK_SCHEMA = "pl_from bigint, pl_namespace int, pl_title string, pl_from_namespace int"
@@ -119,13 +118,29 @@ def test_chunked_inlink_lists_concatenate_to_full_lists(spark):
     assert chunks == full
 
 
-def test_hot_titles_resolve_like_the_plain_join(spark):
-    page, pagelinks = _tables(spark)
-    g = links.LinkGraph(page, pagelinks)
-    plain = sorted(map(tuple, links.resolve(g.article_links, g.catalog).collect()), key=repr)
-    split = sorted(map(tuple, links.resolve(g.article_links, g.catalog, hot_rows=2).collect()), key=repr)
-    assert split == plain
-    assert sorted(r.pl_title for r in hot_keys(g.article_links, "pl_title", 2).collect()) == ["B"]
+def test_links_to_a_hub_title_are_split_over_tasks(spark):
+    # Four in five links name one title.
+    pages = spark.range(1, 2001).select(F.col("id").alias("page_id"), F.lit(0).alias("page_namespace"), F.concat(F.lit("T"), "id").alias("page_title"),
+                                        F.lit(0).alias("page_is_redirect"), F.lit(1).alias("page_len"))
+    target = F.when(F.col("n") % 5 > 0, 7).otherwise(F.pmod(F.xxhash64("n"), F.lit(2000)) + 1)
+    pagelinks = spark.range(200_000).withColumnRenamed("id", "n").select(
+        (F.col("n") % 2000 + 1).alias("pl_from"), F.lit(0).alias("pl_namespace"), F.concat(F.lit("T"), target).alias("pl_title"), F.lit(0).alias("pl_from_namespace"))
+    # So small a table would otherwise pass through one task before the join, which leaves nothing to split.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "5k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        edges = links.LinkGraph(pages, pagelinks).edges
+        rows = edges.collect()
+        plan = edges._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 200_000 and sum(r.dst == 7 for r in rows) >= 160_000
+    assert "skew=true" in plan
 
 
 def test_maintenance_reports(spark):

@@ -17,19 +17,21 @@ self-loops are kept.
 Scale notes.  All lookups are built on the page side into one *title catalog*
 (one row per title, a few million rows for a full wiki) and joined to the link
 rows with a single equi-join on the title, so the large link table is shuffled
-once.  A hub title can receive a large share of all links: titles with very many
-links are split off and resolved against a broadcast of just their catalog rows
-(a table bounded by ``links / hot_rows``), so no task holds a whole hub.  The
-catalog itself gets no broadcast hint; Spark broadcasts it only when its measured
-size is under the threshold.
+once.  A hub title can receive a large share of all links.  The catalog is
+therefore stored before the join: both sides are then plain shuffles, in which
+adaptive execution splits a hub's partition over several tasks.  The catalog gets
+no broadcast hint; Spark broadcasts it only when its measured size is under the
+threshold.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topiclinks.operators.skew import DEFAULT_HOT_ROWS, lookup_join
+from topiclinks.session import store_table
 
 ARTICLE = "article"
 REDIRECT = "redirect"
@@ -205,16 +207,14 @@ def resolver(catalog: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame:
     return catalog.select("title", dst.alias("dst")).where(F.col("dst").isNotNull())
 
 
-def resolve(article_links: DataFrame, catalog: DataFrame, levels: tuple[str, ...] = LEVELS,
-            hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def resolve(article_links: DataFrame, catalog: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame:
     """``pl_from, pl_title, dst``: every article link with its resolved target id, or null.
 
     The row count equals that of ``article_links``: the catalog has one row per
-    title.  Titles with at least ``hot_rows`` links are resolved against a
-    broadcast of their own catalog rows (see :mod:`topiclinks.operators.skew`).
+    title.  Pass a stored catalog if some titles have very many links.
     """
     res = resolver(catalog, levels).withColumnRenamed("title", "pl_title")
-    return lookup_join(article_links, res, "pl_title", "left", hot_rows).select("pl_from", "pl_title", "dst")
+    return article_links.join(res, "pl_title", "left").select("pl_from", "pl_title", "dst")
 
 
 def drop_unresolved(resolved: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def drop_unresolved(resolved: DataFrame) -> DataFrame:
 class LinkGraph:
     """The stages of link resolution for one page table and one link table.
 
-    Every attribute is a lazy DataFrame; nothing runs until an action.
+    Attributes are lazy DataFrames, except that the title catalog is stored when it is first used.
     """
 
     def __init__(self, page: DataFrame, pagelinks: DataFrame, namespace: int = 0):
@@ -238,7 +238,11 @@ class LinkGraph:
         lookup_articles, _ = split_redirects(lookup_pages)
         self.links = filter_links(pagelinks, namespace)
         self.article_links = links_from_articles(self.links, lookup_articles)
-        self.catalog = title_catalog(lookup_pages, self.links)
+        self._lookup_pages = lookup_pages
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return store_table(title_catalog(self._lookup_pages, self.links), "title-catalog")
 
     @property
     def redirect_map(self) -> DataFrame:

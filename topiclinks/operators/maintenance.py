@@ -8,8 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topiclinks.operators.skew import DEFAULT_HOT_ROWS, lookup_join
-from topiclinks.session import cut_lineage
+from topiclinks.session import cut_lineage, store_table
 
 log = logging.getLogger(__name__)
 
@@ -118,18 +117,17 @@ def case_variant_links(wanted: DataFrame, article_pages: DataFrame) -> DataFrame
             .select("pl_title", "links", "page_id", "page_title"))
 
 
-def cluster_link_density(edges: DataFrame, labels: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def cluster_link_density(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """``cluster, pages, links, internal_links, internal_share`` per cluster of ``labels``.
 
     Edges whose both ends are labelled count; self-loops are left out.  Edges meet
-    the labels twice (by source, then by target); hub targets are split off so no
-    task holds a hub's edges (see :mod:`topiclinks.operators.skew`).
+    the labels twice (by source, then by target); the labels are stored first, so
+    that Spark can split a hub target's partition.
     """
-    lab = labels.select("page_id", "cluster").dropDuplicates(["page_id"])
+    lab = store_table(labels.select("page_id", "cluster").dropDuplicates(["page_id"]), "labels")
     e = edges.where(F.col("src") != F.col("dst"))
     by_src = e.join(lab.select(F.col("page_id").alias("src"), F.col("cluster").alias("c_src")), "src")
-    both = lookup_join(by_src, lab.select(F.col("page_id").alias("dst"), F.col("cluster").alias("c_dst")), "dst",
-                       "inner", hot_rows)
+    both = by_src.join(lab.select(F.col("page_id").alias("dst"), F.col("cluster").alias("c_dst")), "dst")
     per = both.groupBy(F.col("c_src").alias("cluster")).agg(
         F.count(F.lit(1)).alias("links"), F.sum((F.col("c_src") == F.col("c_dst")).cast("long")).alias("internal_links"))
     sizes = lab.groupBy("cluster").agg(F.count(F.lit(1)).alias("pages"))

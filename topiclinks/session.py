@@ -140,6 +140,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}{sep}{name}.parquet")
 
 
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder in the checkpoint folder and return it read back.
+
+    Joined to a large table, a stored lookup table is a plain scan.  Spark can then broadcast it if it is small
+    enough, and split the partitions of very frequent keys if it is not.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder so later stages and retries start from it."""
     checkpoint_root(df.sparkSession)

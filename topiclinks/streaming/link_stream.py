@@ -32,8 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclinks.operators import links
-from topiclinks.operators.skew import DEFAULT_HOT_ROWS, lookup_join
-from topiclinks.session import list_paths, write_text_file
+from topiclinks.session import list_paths, store_table, write_text_file
 
 log = logging.getLogger(__name__)
 
@@ -43,18 +42,16 @@ LINK_SCHEMA = "pl_from bigint, pl_namespace int, pl_title string, pl_from_namesp
 class LinkStreamState:
     """State folders and the static snapshot for one incremental link resolution."""
 
-    def __init__(self, spark: SparkSession, page: DataFrame, state_dir: str, namespace: int = 0,
-                 hot_rows: int = DEFAULT_HOT_ROWS):
+    def __init__(self, spark: SparkSession, page: DataFrame, state_dir: str, namespace: int = 0):
         self.spark = spark
-        self.hot_rows = hot_rows
         self.state_dir = state_dir
         self.namespace = namespace
         self.pages = links.filter_pages(page, namespace).persist()
         self.article_pages, self.redirect_pages = links.split_redirects(self.pages)
         # Everything the snapshot alone says about a title (no redirect links yet).
         empty_map = spark.createDataFrame([], "page_id bigint, page_title string, target_title string")
-        self.static_catalog = links.title_catalog_from_map(self.pages, empty_map).select(
-            "title", "article_id", "quoted_id", "is_redirect").persist()
+        self.static_catalog = store_table(links.title_catalog_from_map(self.pages, empty_map).select(
+            F.col("title").alias("pl_title"), "article_id", "quoted_id", "is_redirect"), "static-catalog")
 
     def _path(self, table: str) -> str:
         return f"{self.state_dir}/{table}"
@@ -80,8 +77,7 @@ class LinkStreamState:
         rows = links.filter_links(batch, self.namespace).persist()
         art_links = links.links_from_articles(rows, self.article_pages)
         red_links = links.redirect_map(rows, self.redirect_pages)
-        looked_up = lookup_join(art_links, self.static_catalog.withColumnRenamed("title", "pl_title"), "pl_title",
-                                "left", self.hot_rows)
+        looked_up = art_links.join(self.static_catalog, "pl_title", "left")
         direct = F.coalesce("article_id", F.when(~F.coalesce("is_redirect", F.lit(False)), F.col("quoted_id")))
         edges = (looked_up.where(direct.isNotNull())
                  .select(F.col("pl_from").alias("src"), direct.cast("long").alias("dst")))
@@ -103,7 +99,7 @@ class LinkStreamState:
     def _redirect_edges(self) -> DataFrame:
         red_map = self._read("redirect_links", "page_id bigint, page_title string, target_title string")
         catalog = links.title_catalog_from_map(self.pages, red_map)
-        resolution = catalog.select(F.col("title").alias("pl_title"), "target_article_id")
+        resolution = store_table(catalog.select(F.col("title").alias("pl_title"), "target_article_id"), "redirect-targets")
         pending = self._read("pending", "pl_from bigint, pl_title string, quoted_id bigint")
         dst = F.coalesce("target_article_id", "quoted_id")
         return (pending.join(resolution, "pl_title", "left").where(dst.isNotNull())
