@@ -79,6 +79,17 @@ def test_classes_match_all_pairs(spark, documents, no_documents):
     assert near_duplicates(no_documents).count() == 0
 
 
+def filled_in_forms(n: int, n_pairs: int) -> list[tuple[int, str]]:
+    """Texts of one form, 0.78 similar to each other; the first ones are pairs of similarity 0.83."""
+    form = [f"w{i}" for i in range(154)]
+    return [(i, " ".join(form + [f"p{i // 2}x{k}" if i < 2 * n_pairs and k < 5 else f"t{i}x{k}" for k in range(21)])) for i in range(n)]
+
+
+def test_pairs_among_many_that_just_miss(spark):
+    got = near_duplicates(spark.createDataFrame(filled_in_forms(300, 20), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 if i < 40 else i for i in range(300)}
+
+
 def test_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "a b"), (3, "a b"), (4, "a b"), (5, None), (6, None)], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == sorted([(None, None)] * 2 + [(3, 3)] * 2 + [(4, 3), (5, 5), (6, 6)], key=str)

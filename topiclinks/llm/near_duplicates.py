@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +21,10 @@ REGISTERS = BANDS * ROWS
 # Two signatures of similarity 0.8 differ in 25.6 of the 256 compared bits on average, with a
 # standard deviation of 4.8. This bound is 5 deviations higher.
 MOST_BITS = 50
-# In a shared bucket, each document is compared with so many documents of other classes, the most similar
-# ones by signature, among so many members.
-NEAREST, GROUP = 2, 4096
+# In the first round, each member of a bucket is compared with about so many others, and with so many times more in each later one.
+FIRST, WIDER = 8, 8
+# Members whose signatures are compared at once.
+GROUP = 4096
 # Size of the bitmap that tells most texts without a candidate apart: 8 MB, whatever the number of documents.
 BITMAP_BITS = 1 << 26
 
@@ -129,20 +130,27 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
 
-def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each member of each group, the members of other components whose signatures differ least from its own."""
+def due_pairs(batches: Iterator[pa.RecordBatch], low: int, high: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of each group whose turn is from ``low`` to below ``high``, in different components and with similar signatures.
+
+    A pair's turn is a number below the size ``n`` of the bucket. It depends on the two members alone.
+    """
     for batch in batches:
         for row in range(batch.num_rows):
-            nodes, components_ = batch.column("nodes")[row].values, batch.column("components")[row].values
+            nodes, n = batch.column("nodes")[row].values, np.uint64(batch.column("n")[row].as_py())
+            hashes = batch.column("hashes")[row].values.to_numpy().view(np.uint64)
             bits = batch.column("bits")[row].values.to_numpy().view(np.uint64).reshape(len(nodes), -1)
-            component = pc.rank(components_, tiebreaker="dense").to_numpy()
-            for at in range(0, len(nodes), 256):
-                part = slice(at, at + 256)
+            component = pc.rank(batch.column("components")[row].values, tiebreaker="dense").to_numpy().astype(np.int64)
+            # One of the two is always outside the largest component.
+            outside = np.flatnonzero(component != np.bincount(component).argmax())
+            for at in range(0, len(outside), 256):
+                part = outside[at:at + 256]
                 apart = sum(np.bitwise_count(bits[part, None, i] ^ bits[None, :, i]).astype(np.int16) for i in range(bits.shape[1]))
-                apart[component[part, None] == component[None, :]] = REGISTERS
-                near = np.argsort(apart, axis=1, kind="stable")[:, :NEAREST]
-                own, rank = np.nonzero(np.take_along_axis(apart, near, 1) <= MOST_BITS)
-                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(own + at)), nodes.take(pa.array(near[own, rank]))], names=["a", "b"])
+                own, other = np.nonzero((apart <= MOST_BITS) & (component[part, None] != component[None, :]))
+                own = part[own]
+                turn = ((mix(hashes[own] ^ hashes[other]) >> np.uint64(32)) * n) >> np.uint64(32)
+                due = (turn >= low) & (turn < high)
+                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(own[due])), nodes.take(pa.array(other[due]))], names=["a", "b"])
 
 
 def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -170,8 +178,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
 
     Large groups never become all pairs. Equal texts count as one. In each band's bucket, all members are
     first compared with one of them, the one that shares most buckets with others. Where members are
-    still in different classes, each is compared with the nearest ones of other classes by signature, and
-    this is repeated until no two classes join. Buckets of more than 4,096 members are dealt anew into groups each time.
+    still in different classes, all their pairs get a turn, a few in the first round and more in each later one. Pairs
+    whose classes have joined by then, or whose signatures rule out the threshold, are not compared.
 
     A null text, or one without words, links only to equal texts, a null one to none. A row with a null id gets a null class.
     """
@@ -204,21 +212,27 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     tested = stored(first_pairs, "pairs")
     links = verified(tested)
     bits = texts.select(F.col("node").alias("_node"), "bits")
-    for round_ in itertools.count():
-        classes = stored(components(links), "classes").withColumnRenamed("node", "_node")
-        placed = members.join(classes, F.col("node") == F.col("_node"), "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-        mixed = stored(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-                       .where("low < high").select(F.col("key").alias("_key"), F.ceil(F.col("n") / GROUP).alias("groups")), "mixed-buckets")
+    classes = stored(components(links), "classes").withColumnRenamed("node", "_node")
+    low, high = 0, FIRST
+    while True:
+        placed = members.where(F.col("n") > low).join(classes, F.col("node") == F.col("_node"), "left").select(
+            "key", "node", "n", F.coalesce("component", "node").alias("component"))
+        mixed = stored(placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                       .where("least < most").select(F.col("key").alias("_key")), "mixed-buckets")
+        if mixed.isEmpty():
+            break
         open_ = placed.join(mixed, F.col("key") == F.col("_key")).join(bits, F.col("node") == F.col("_node"))
-        groups = open_.groupBy("key", F.pmod(F.xxhash64("node", F.lit(round_)), "groups").alias("group")).agg(
-            F.collect_list("node").alias("nodes"), F.collect_list("component").alias("components"), F.flatten(F.collect_list("bits")).alias("bits"))
-        near = groups.select("nodes", "components", "bits").mapInArrow(closest, first_pairs.schema)
-        near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = stored(near.join(tested.toDF("_a", "_b"), (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b")), "left_anti"), "pairs")
+        groups = open_.groupBy("key", F.pmod(F.xxhash64("node", F.lit(low)), F.ceil(F.col("n") / GROUP)).alias("group")).agg(
+            F.first("n").alias("n"), F.collect_list("node").alias("nodes"), F.collect_list("component").alias("components"),
+            F.collect_list(F.xxhash64("node")).alias("hashes"), F.flatten(F.collect_list("bits")).alias("bits"))
+        due = groups.drop("key", "group").mapInArrow(functools.partial(due_pairs, low=low, high=high), first_pairs.schema)
+        due = due.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = stored(due.join(tested.toDF("_a", "_b"), (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b")), "left_anti"), "pairs")
         tested, found = tested.unionAll(pairs), verified(pairs)
-        if found.isEmpty():
-            break
-        links = found.unionAll(classes.select(F.col("_node").alias("a"), F.col("component").alias("b")))
+        if not found.isEmpty():
+            links = found.unionAll(classes.select(F.col("_node").alias("a"), F.col("component").alias("b")))
+            classes = stored(components(links), "classes").withColumnRenamed("node", "_node")
+        low, high = high, high * WIDER
 
     by_copy = texts.join(classes, F.col("node") == F.col("_node"), "left").select(F.col("copy").alias("_copy"), F.coalesce("component", "node").alias("class_id"))
     known = signed.select("id", "copy").join(by_copy, F.col("copy") == F.col("_copy")).select("id", "class_id")
