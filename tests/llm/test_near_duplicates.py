@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from made_up import words
+from topiclinks.llm import near_duplicates as module
 from topiclinks.llm.components import components
 from topiclinks.llm.near_duplicates import keep_one_of_each, likely_among, near_duplicates, probability_jaccard, signatures
 
@@ -90,6 +91,12 @@ def test_pairs_among_many_that_just_miss(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 if i < 40 else i for i in range(300)}
 
 
+def test_all_blocks_of_a_large_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(module, "GROUP", 4)
+    got = near_duplicates(spark.createDataFrame(filled_in_forms(300, 20), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 if i < 40 else i for i in range(300)}
+
+
 def test_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "a b"), (3, "a b"), (4, "a b"), (5, None), (6, None)], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == sorted([(None, None)] * 2 + [(3, 3)] * 2 + [(4, 3), (5, 5), (6, 6)], key=str)

@@ -23,7 +23,7 @@ REGISTERS = BANDS * ROWS
 MOST_BITS = 50
 # In the first round, each member of a bucket is compared with about so many others, and with so many times more in each later one.
 FIRST, WIDER = 8, 8
-# Members whose signatures are compared at once.
+# Larger buckets are split into blocks of about so many members, and each block is compared with each.
 GROUP = 4096
 # Size of the bitmap that tells most texts without a candidate apart: 8 MB, whatever the number of documents.
 BITMAP_BITS = 1 << 26
@@ -133,7 +133,7 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def due_pairs(batches: Iterator[pa.RecordBatch], low: int, high: int) -> Iterator[pa.RecordBatch]:
     """The pairs of each group whose turn is from ``low`` to below ``high``, in different components and with similar signatures.
 
-    A pair's turn is a number below the size ``n`` of the bucket. It depends on the two members alone.
+    A group holds one block of a bucket, or two that are compared with each other. A pair's turn is a number below the size ``n`` of the bucket. It depends on the two members alone.
     """
     for batch in batches:
         for row in range(batch.num_rows):
@@ -141,16 +141,20 @@ def due_pairs(batches: Iterator[pa.RecordBatch], low: int, high: int) -> Iterato
             hashes = batch.column("hashes")[row].values.to_numpy().view(np.uint64)
             bits = batch.column("bits")[row].values.to_numpy().view(np.uint64).reshape(len(nodes), -1)
             component = pc.rank(batch.column("components")[row].values, tiebreaker="dense").to_numpy().astype(np.int64)
+            block = batch.column("blocks")[row].values.to_numpy()
+            left, right = block == block.min(), block == block.max()
             # One of the two is always outside the largest component.
-            outside = np.flatnonzero(component != np.bincount(component).argmax())
-            for at in range(0, len(outside), 256):
-                part = outside[at:at + 256]
-                apart = sum(np.bitwise_count(bits[part, None, i] ^ bits[None, :, i]).astype(np.int16) for i in range(bits.shape[1]))
-                own, other = np.nonzero((apart <= MOST_BITS) & (component[part, None] != component[None, :]))
-                own = part[own]
-                turn = ((mix(hashes[own] ^ hashes[other]) >> np.uint64(32)) * n) >> np.uint64(32)
-                due = (turn >= low) & (turn < high)
-                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(own[due])), nodes.take(pa.array(other[due]))], names=["a", "b"])
+            outside = component != np.bincount(component).argmax()
+            for owns, others in ((left & outside, right), (left & ~outside, right & outside)):
+                owns, others = np.flatnonzero(owns), np.flatnonzero(others)
+                for at in range(0, len(owns), 256):
+                    part = owns[at:at + 256]
+                    apart = sum(np.bitwise_count(bits[part, None, i] ^ bits[None, others, i]).astype(np.int16) for i in range(bits.shape[1]))
+                    own, other = np.nonzero((apart <= MOST_BITS) & (component[part, None] != component[None, others]))
+                    own, other = part[own], others[other]
+                    turn = ((mix(hashes[own] ^ hashes[other]) >> np.uint64(32)) * n) >> np.uint64(32)
+                    due = (turn >= low) & (turn < high)
+                    yield pa.RecordBatch.from_arrays([nodes.take(pa.array(own[due])), nodes.take(pa.array(other[due]))], names=["a", "b"])
 
 
 def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -222,10 +226,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
         if mixed.isEmpty():
             break
         open_ = placed.join(mixed, F.col("key") == F.col("_key")).join(bits, F.col("node") == F.col("_node"))
-        groups = open_.groupBy("key", F.pmod(F.xxhash64("node", F.lit(low)), F.ceil(F.col("n") / GROUP)).alias("group")).agg(
+        blocks = F.ceil(F.col("n") / GROUP)
+        open_ = open_.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        groups = open_.groupBy("key", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right")).agg(
             F.first("n").alias("n"), F.collect_list("node").alias("nodes"), F.collect_list("component").alias("components"),
-            F.collect_list(F.xxhash64("node")).alias("hashes"), F.flatten(F.collect_list("bits")).alias("bits"))
-        due = groups.drop("key", "group").mapInArrow(functools.partial(due_pairs, low=low, high=high), first_pairs.schema)
+            F.collect_list(F.xxhash64("node")).alias("hashes"), F.collect_list("block").alias("blocks"), F.flatten(F.collect_list("bits")).alias("bits"))
+        due = groups.drop("key", "left", "right").mapInArrow(functools.partial(due_pairs, low=low, high=high), first_pairs.schema)
         due = due.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = stored(due.join(tested.toDF("_a", "_b"), (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b")), "left_anti"), "pairs")
         tested, found = tested.unionAll(pairs), verified(pairs)
