@@ -1,8 +1,9 @@
 from __future__ import annotations
 
+import itertools
 import re
 
-from topiclinks.llm.license_rules import signature_rules
+from topiclinks.llm.license_rules import NAMES, signature_rules, table
 from topiclinks.llm.license_scan import scan_licenses
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -50,6 +51,43 @@ def test_rules_compile_and_are_many():
         re.compile(rule[-1])
 
 
+def spellings(pattern: str) -> list[str]:
+    """All texts that a pattern of groups, choices, character classes and ``?`` fits."""
+    def choice(at: int) -> tuple[list[str], int]:
+        found, parts = [], []
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                found, parts, at = found + ["".join(p) for p in itertools.product(*parts)], [], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = choice(at + 3)
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = [c for c in "0123456789abcdefghijklmnopqrstuvwxyz" if re.fullmatch(pattern[at:end + 1], c)], end
+            else:
+                part = [pattern[at]]
+            at += 1
+            if pattern[at:at + 1] == "?":
+                part, at = [*part, ""], at + 1
+            parts.append(part)
+        return found + ["".join(p) for p in itertools.product(*parts)], at
+    return choice(0)[0]
+
+
+def test_every_spelling_holds_its_rules_word():
+    for label, keyword, pattern in table(NAMES):
+        for name in spellings(pattern):
+            assert re.fullmatch(pattern, name)
+            assert keyword in name.split(), (label, name)
+
+
+def test_other_names_of_licenses(spark):
+    names = {"Expat License": "mit", "FreeBSD License": "bsd-2-clause", "0BSD": "0bsd", "Creative Commons Zero": "cc0-1.0", "Q Public License": "qpl-1.0",
+             "LGPLv3": "lgpl-3.0", "LGPLv2.1": "lgpl-2.1", "AGPLv3": "agpl-3.0", "GPL2": "gpl-2.0", "GPLv3": "gpl-3.0", "GNU GPL v2.0": "gpl-2.0"}
+    docs = spark.createDataFrame([(name, f"See the {name}.") for name in names], "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == names
+
+
 def test_odd_documents(documents, no_documents):
     assert scan_licenses(documents).count() == documents.count()
     assert scan_licenses(no_documents).count() == 0

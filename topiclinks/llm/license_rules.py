@@ -5,34 +5,60 @@ Texts are compared as lower-case words joined by single spaces, so "Version 2.0"
 
 from __future__ import annotations
 
-# label | word that must occur | how the licence is called
+# label | word that every spelling in the row holds | how the licence is called
 NAMES = r"""
 apache-1.0 | apache | apache(?: software)? licen[sc]e(?: version)? 1 0
 apache-1.1 | apache | apache(?: software)? licen[sc]e(?: version)? 1 1
 apache-2.0 | apache | apache(?: software)? (?:licen[sc]e )?(?:version )?v?2(?: 0)?(?: licen[sc]e)?
-mit | mit | (?:mit|expat)(?: x11)? licen[sc]e
+mit | mit | mit(?: x11)? licen[sc]e
+mit | expat | expat(?: x11)? licen[sc]e
 mit-0 | mit | mit no attribution(?: licen[sc]e)?
 x11 | x11 | x11 licen[sc]e
-bsd-2-clause | bsd | (?:simplified bsd|freebsd|(?:2|two) clause bsd|bsd (?:2|two) clause)(?: licen[sc]e)?
+bsd-2-clause | bsd | (?:simplified bsd|(?:2|two) clause bsd|bsd (?:2|two) clause)(?: licen[sc]e)?
+bsd-2-clause | freebsd | freebsd(?: licen[sc]e)?
 bsd-3-clause | bsd | (?:modified bsd|new bsd|revised bsd|(?:3|three) clause bsd|bsd (?:3|three) clause)(?: licen[sc]e)?
 bsd-4-clause | bsd | (?:original bsd|(?:4|four) clause bsd|bsd (?:4|four) clause)(?: licen[sc]e)?
-0bsd | bsd | (?:zero clause bsd|0bsd|bsd zero clause)(?: licen[sc]e)?
+0bsd | bsd | (?:zero clause bsd|bsd zero clause)(?: licen[sc]e)?
+0bsd | 0bsd | 0bsd(?: licen[sc]e)?
 bsd | bsd | bsd(?: style)? licen[sc]e
 gpl-1.0 | general | general public licen[sc]e (?:as published by the free software foundation )?(?:either )?(?:version|v) ?1(?: 0)?
 gpl-2.0 | general | general public licen[sc]e (?:as published by the free software foundation )?(?:either )?(?:version|v) ?2(?: 0)?
 gpl-3.0 | general | general public licen[sc]e (?:as published by the free software foundation )?(?:either )?(?:version|v) ?3(?: 0)?
-gpl-2.0 | gpl | (?:gnu )?gpl ?(?:version|v)? ?2(?: 0)?
-gpl-3.0 | gpl | (?:gnu )?gpl ?(?:version|v)? ?3(?: 0)?
-gpl-2.0 | gplv2 | gplv2
-gpl-3.0 | gplv3 | gplv3
+gpl-2.0 | gpl | (?:gnu )?gpl (?:version ?|v ?)?2(?: 0)?
+gpl-2.0 | gpl2 | (?:gnu )?gpl2(?: 0)?
+gpl-2.0 | gplv2 | (?:gnu )?gplv2(?: 0)?
+gpl-2.0 | gplv | (?:gnu )?gplv 2(?: 0)?
+gpl-2.0 | gplversion | (?:gnu )?gplversion 2(?: 0)?
+gpl-2.0 | gplversion2 | (?:gnu )?gplversion2(?: 0)?
+gpl-3.0 | gpl | (?:gnu )?gpl (?:version ?|v ?)?3(?: 0)?
+gpl-3.0 | gpl3 | (?:gnu )?gpl3(?: 0)?
+gpl-3.0 | gplv3 | (?:gnu )?gplv3(?: 0)?
+gpl-3.0 | gplv | (?:gnu )?gplv 3(?: 0)?
+gpl-3.0 | gplversion | (?:gnu )?gplversion 3(?: 0)?
+gpl-3.0 | gplversion3 | (?:gnu )?gplversion3(?: 0)?
 lgpl-2.0 | library | (?:gnu )?library general public licen[sc]e(?: version 2(?: 0)?)?
 lgpl-2.1 | lesser | (?:gnu )?lesser general public licen[sc]e (?:version |v)?2 1
 lgpl-3.0 | lesser | (?:gnu )?lesser general public licen[sc]e (?:version |v)?3(?: 0)?
 lgpl | lesser | (?:gnu )?lesser general public licen[sc]e
-lgpl-2.1 | lgpl | (?:gnu )?lgpl ?(?:version|v)? ?2 1
-lgpl-3.0 | lgpl | (?:gnu )?lgpl ?(?:version|v)? ?3(?: 0)?
+lgpl-2.1 | lgpl | (?:gnu )?lgpl (?:version ?|v ?)?2 1
+lgpl-2.1 | lgpl2 | (?:gnu )?lgpl2 1
+lgpl-2.1 | lgplv2 | (?:gnu )?lgplv2 1
+lgpl-2.1 | lgplv | (?:gnu )?lgplv 2 1
+lgpl-2.1 | lgplversion | (?:gnu )?lgplversion 2 1
+lgpl-2.1 | lgplversion2 | (?:gnu )?lgplversion2 1
+lgpl-3.0 | lgpl | (?:gnu )?lgpl (?:version ?|v ?)?3(?: 0)?
+lgpl-3.0 | lgpl3 | (?:gnu )?lgpl3(?: 0)?
+lgpl-3.0 | lgplv3 | (?:gnu )?lgplv3(?: 0)?
+lgpl-3.0 | lgplv | (?:gnu )?lgplv 3(?: 0)?
+lgpl-3.0 | lgplversion | (?:gnu )?lgplversion 3(?: 0)?
+lgpl-3.0 | lgplversion3 | (?:gnu )?lgplversion3(?: 0)?
 agpl-3.0 | affero | (?:gnu )?affero general public licen[sc]e(?: (?:version |v)?3(?: 0)?)?
-agpl-3.0 | agpl | (?:gnu )?agpl ?(?:version|v)? ?3(?: 0)?
+agpl-3.0 | agpl | (?:gnu )?agpl (?:version ?|v ?)?3(?: 0)?
+agpl-3.0 | agpl3 | (?:gnu )?agpl3(?: 0)?
+agpl-3.0 | agplv3 | (?:gnu )?agplv3(?: 0)?
+agpl-3.0 | agplv | (?:gnu )?agplv 3(?: 0)?
+agpl-3.0 | agplversion | (?:gnu )?agplversion 3(?: 0)?
+agpl-3.0 | agplversion3 | (?:gnu )?agplversion3(?: 0)?
 gfdl | documentation | (?:gnu )?free documentation licen[sc]e(?: version 1 [123])?
 mpl-1.0 | mozilla | mozilla public licen[sc]e (?:version |v)?1 0
 mpl-1.1 | mozilla | mozilla public licen[sc]e (?:version |v)?1 1
@@ -77,12 +103,14 @@ sspl-1.0 | server | server side public licen[sc]e(?: (?:version |v)?1)?
 elastic-2.0 | elastic | elastic licen[sc]e(?: 2 0)?
 polyform | polyform | polyform (?:noncommercial|small business|shield|perimeter) licen[sc]e(?: 1 0 0)?
 llpl | latex | latex project public licen[sc]e(?: (?:version )?1 3c?)?
-qpl-1.0 | qt | (?:q|qt) public licen[sc]e(?: (?:version )?1 0)?
+qpl-1.0 | qt | qt public licen[sc]e(?: (?:version )?1 0)?
+qpl-1.0 | q | q public licen[sc]e(?: (?:version )?1 0)?
 sleepycat | sleepycat | sleepycat licen[sc]e
 vim | vim | vim licen[sc]e
 w3c | w3c | w3c software(?: notice)?(?: and)? licen[sc]e
 zpl-2.1 | zope | zope public licen[sc]e(?: (?:version )?2 1)?
-cc0-1.0 | cc0 | (?:cc0|creative commons zero)(?: 1 0)?(?: universal)?
+cc0-1.0 | cc0 | cc0(?: 1 0)?(?: universal)?
+cc0-1.0 | zero | creative commons zero(?: 1 0)?(?: universal)?
 cc-by | cc | cc by(?: (?:1|2|2 5|3|4) 0)?
 cc-by-sa | cc | cc by sa(?: [1-4] [05])?
 cc-by-nd | cc | cc by nd(?: [1-4] [05])?
