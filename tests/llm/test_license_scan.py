@@ -4,7 +4,7 @@ import itertools
 import re
 
 from topiclinks.llm.license_rules import NAMES, signature_rules, table
-from topiclinks.llm.license_scan import scan_licenses
+from topiclinks.llm.license_scan import NOTICE, scan_licenses
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # Notices made up for the test.
@@ -79,6 +79,7 @@ def test_every_spelling_holds_its_rules_word():
         for name in spellings(pattern):
             assert re.fullmatch(pattern, name)
             assert keyword in name.split(), (label, name)
+            assert re.search(NOTICE, name), (label, name)
 
 
 def test_other_names_of_licenses(spark):
@@ -88,6 +89,14 @@ def test_other_names_of_licenses(spark):
     assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == names
 
 
+def test_notices_with_other_characters_between_words(spark):
+    # Notices made up for the test.
+    notices = {"All rights\nreserved": "all-rights-reserved", "in the public\ndomain": "public-domain", "into the public-domain": "public-domain",
+               "Creative\nCommons Attribution 4.0": "cc-by", "same  terms  as  Perl itself": "perl", "CC_BY_SA_4.0": "cc-by-sa"}
+    docs = spark.createDataFrame([(text, text) for text in notices], "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == notices
+
+
 def test_odd_documents(documents, no_documents):
     assert scan_licenses(documents).count() == documents.count()
     assert scan_licenses(no_documents).count() == 0

@@ -11,8 +11,10 @@ from topiclinks.llm.storage import stored
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The same words before A-Z are lower-cased.
 ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Every rule's text holds one of these; other documents need no closer look.
-NOTICE = r"(?i)licen[sc]e|spdx|gpl|wtfpl|cc0|\bcc\b|creative commons|public domain|terms as perl|rights reserved|mit no attribution|apache|bsd"
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Every rule's text holds one of these, with anything but words between the words; other documents need no closer look.
+NOTICE = "(?i)" + ("licen[sc]e|spdx|gpl|wtfpl|cc0|cc by|creative commons|public domain|terms as perl|rights reserved|"
+                   "mit no attribution|apache|bsd").replace(" ", BETWEEN)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
