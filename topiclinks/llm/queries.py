@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topiclinks.llm import license_scan, mixing, near_duplicates, pieces, quality_rules, repeats, shards, token_lengths, top_k, url_filter
+from topiclinks.llm import license_scan, mixing, near_duplicates, pieces, quality_rules, repeats, shared_lines, shards, source_terms, token_lengths, token_links, top_k, url_filter
 from topiclinks.session import read_table
 
 # verdict, host, start of the path
@@ -78,3 +78,27 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from each document, with weights 1, 2, 3 for the sources in turn and 3 epochs at most."""
     mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"), mixing.cyclic_weights)
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each document are dropped because at least two others have them too, and a digest of the rest."""
+    docs = read_table(spark, tables_dir, "documents")
+    every, changed = shared_lines.shared_lines(docs)
+    changed = changed.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "n_dropped", F.sha2("text", 256).alias("kept"))
+    return every.join(changed, (F.col("id") == F.col("_id")) & (F.col("digest") == F.col("_digest")), "left").select(
+        F.col("id").alias("doc_id"), "n_lines", F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce("kept", F.lower(F.hex("digest"))).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source against the other sources of its language, and the 50 terms that set it apart from the language."""
+    pairs, terms = source_terms.source_divergence(read_table(spark, tables_dir, "documents"))
+    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
+    pairs = pairs.withColumn("part", F.lit("pair")).withColumn("rank", F.row_number().over(order))
+    return pairs.unionByName(terms.withColumn("part", F.lit("term"))).select("lang", "source", "part", "item", "value", "rank")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a SentencePiece model line up in every document."""
+    aligned, _ = token_links.align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
