@@ -18,7 +18,7 @@ from topiclinks.llm.token_lengths import load_encoding
 from topiclinks.llm.words import chunks
 
 # Documents are handled in blocks of so many bytes of text, or one longer document.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SPACE = "▁"
 
 
