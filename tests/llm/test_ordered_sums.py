@@ -25,6 +25,12 @@ def test_running_totals(spark):
         total += value[r.k]
 
 
+def test_large_shards_end_with_the_last_one(spark):
+    """A last document that is tiny beside all others must not fall into a shard of its own."""
+    big = spark.range(40).select(F.when(F.col("id") < 39, F.repeat(F.lit("x"), 1_000_000)).alias("text"), F.col("id").alias("doc_id"))
+    assert {r.shard for r in byte_shards(big, 16).collect()} == set(range(16))
+
+
 def test_shards(documents, no_documents):
     got = sorted(byte_shards(documents, 4).collect())
     texts = {r.doc_id: (r.text or "").encode() for r in documents.collect()}

@@ -26,7 +26,8 @@ def byte_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col:
     total = sizes.agg(F.sum("size")).first()[0] or 1
     placed = running_totals(sizes, [F.col("id"), F.col("text_crc32"), F.col("size")], ["size", "row"])
     middle = (2 * F.col("size_before") + F.col("size")).cast("decimal(38,0)")
-    placed = placed.withColumn("shard", F.floor(middle * shards / (2 * total)).cast("int"))
+    # Integral division; a rounded quotient could reach the number of shards.
+    placed = placed.withColumn("shard", F.call_function("div", middle * shards, F.lit(2 * total).cast("decimal(38,0)")).cast("int"))
     starts = placed.groupBy("shard").agg(F.min("row_before").alias("first_row"))  # at most one row for each shard
     return placed.join(F.broadcast(starts), "shard").select(
         F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("row_before") - F.col("first_row")).alias("slot"))
