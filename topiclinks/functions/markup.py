@@ -3,7 +3,7 @@
 Everything is a chain of ``regexp_replace`` / ``regexp_extract_all`` calls and
 higher-order array functions, so it runs on the JVM with no Python in the loop.
 Nested templates, tables and links are not regular; they are removed
-innermost-first, in as many rounds as the text nests them.
+innermost-first, until none is left.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ _COMMENT = r"(?s)<!--.*?-->"
 _REF_EMPTY = r"(?is)<ref\b[^>]*/>"
 _REF = r"(?is)<ref\b[^>]*>.*?</ref\s*>"
 _MATH = r"(?is)<math\b[^>]*>.*?</math\s*>"
-# The innermost template: no double braces inside, but maybe single ones.
-_TEMPLATE = r"\{\{[^{}]*+(?:(?:\{[^{}]*+\}|\{(?!\{)|\}(?!\}))[^{}]*+)*+\}\}"
+# The innermost template or template parameter: no double braces inside, but maybe single ones.
+_INSIDE = r"[^{}]*+(?:(?:\{[^{}]*+\}|\{(?!\{)|\}(?!\}))[^{}]*+)*+"
+_TEMPLATE = r"\{\{\{" + _INSIDE + r"\}\}\}|\{\{" + _INSIDE + r"\}\}"
 _TABLE = r"(?s)\{\|(?:(?!\{\||\|\}).)*\|\}"
 _PIPED_LINK = r"\[\[(?!\s*(?i:" + _NS + r")\s*:)[^\[\]|]*\|([^\[\]]*)\]\]"
 _PLAIN_LINK = r"\[\[(?!\s*(?i:" + _NS + r")\s*:)([^\[\]|]*)\]\]"
@@ -73,23 +74,18 @@ def decode_entities(text: Column) -> Column:
     return F.array_join(F.transform(pieces, one), "")
 
 
-def _nesting(text: Column, opening: str, closing: str) -> Column:
-    """How deep ``text`` nests pairs of these marks (regular expressions for two characters each)."""
-    marks = F.regexp_extract_all(text, F.lit(f"{opening}|{closing}"), 0)
-    closers = F.filter(marks, lambda m: m.rlike(closing))
-    depth = F.aggregate(
-        marks, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
-        lambda s, m: F.struct(F.when(m.rlike(closing), F.greatest(s["now"] - 1, F.lit(0))).otherwise(s["now"] + 1).alias("now"),
-                              F.greatest(s["most"], F.when(m.rlike(closing), 0).otherwise(s["now"] + 1)).alias("most")),
-        lambda s: s["most"])
-    return F.least(depth, F.size(closers))
+def _until_stable(text: Column, opening: str, step) -> Column:
+    """Apply ``step``, which removes innermost pairs of marks, until it finds none.
 
+    A text has at most one level for each ``opening`` mark. Rounds after the last change cost next to nothing.
+    """
+    def again(state: Column, _: Column) -> Column:
+        after = F.transform(F.array(step(state["text"])), lambda t: F.struct(t.alias("text"), (t == state["text"]).alias("stable")))
+        return F.when(state["stable"], state).otherwise(F.get(after, 0))
 
-def _innermost_first(text: Column, opening: str, closing: str, step) -> Column:
-    """Apply ``step`` to ``text`` once for each level of nesting."""
-    def rounds(t):
-        levels = F.sequence(F.lit(0), _nesting(t, opening, closing))
-        return F.aggregate(levels, t, lambda out, level: F.when(level > 0, step(out)).otherwise(out))
+    def rounds(t: Column) -> Column:
+        start = F.struct(t.alias("text"), F.lit(False).alias("stable"))
+        return F.aggregate(F.sequence(F.lit(0), F.regexp_count(t, F.lit(opening))), start, again, lambda state: state["text"])
 
     # The one-element array keeps the expression behind ``text`` from being copied into every use.
     return F.get(F.transform(F.array(text), rounds), 0)
@@ -108,8 +104,10 @@ def strip_markup(text: Column) -> Column:
     t = F.regexp_replace(t, _REF_EMPTY, "")
     t = F.regexp_replace(t, _REF, "")
     t = F.regexp_replace(t, _MATH, "")
-    t = _innermost_first(t, r"\{[{|]", r"[|}]\}", lambda x: F.regexp_replace(F.regexp_replace(x, _TEMPLATE, ""), _TABLE, ""))
-    t = _innermost_first(t, r"\[\[", r"\]\]", lambda x: F.regexp_replace(
+    # Templates go first: what is left of one, as in ``{{x|}}``, could look like the end of a table.
+    t = _until_stable(t, r"\{\{", lambda x: F.regexp_replace(x, _TEMPLATE, ""))
+    t = _until_stable(t, r"\{\|", lambda x: F.regexp_replace(x, _TABLE, ""))
+    t = _until_stable(t, r"\[\[", lambda x: F.regexp_replace(
         F.regexp_replace(F.regexp_replace(x, _PIPED_LINK, "$1"), _PLAIN_LINK, "$1"), _DROPPED_LINK, ""))
     t = F.regexp_replace(t, _EXTERNAL_LINK, "$1")
     t = F.regexp_replace(t, _BARE_URL, "")
