@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from topiclinks.operators import clustering, text, topics, topicvectors
+from topiclinks.operators import clustering, online_lda, text, topics, topicvectors
 from topiclinks.operators.topicvectors import assemble_features
 from topiclinks.sources.models import load_model, save_model
 from topiclinks.tablequeries import models
@@ -121,12 +121,26 @@ def test_lda_laws_and_top_terms(spark):
         assert ws == sorted(ws, reverse=True)
 
 
-def test_lda_settings_follow_mini_batches():
-    s = topics.lda_settings(10000, k=100, passes=3, batch_size=2000)
-    assert s["subsamplingRate"] == pytest.approx(0.2) and s["maxIter"] == 15
-    assert s["docConcentration"] == [0.01] and s["topicConcentration"] == 0.01
-    small = topics.lda_settings(300, passes=1)
-    assert small["subsamplingRate"] == 1.0 and small["maxIter"] == 1
+def test_each_pass_uses_every_document_once(spark):
+    kept = _planted_corpus(spark)
+    vocab = text.prune_vocabulary(text.build_vocabulary(kept), 60, min_df=1, max_df=1.0, size=100)
+    vectors = topics.tfidf_vectors(kept, vocab, 60)
+    for passes, batch_size in ((1, 7), (3, 25), (2, 1000)):
+        assert topics.fit_topics(vectors, 60, k=3, passes=passes, batch_size=batch_size).docs_used == 60 * passes
+
+
+def test_topics_recover_planted_groups(spark):
+    """Documents are made of words of one of three groups, so each group must become one topic."""
+    kept = _planted_corpus(spark)
+    vocab = text.prune_vocabulary(text.build_vocabulary(kept), 60, min_df=1, max_df=1.0, size=100)
+    vectors = topics.tfidf_vectors(kept, vocab, 60).persist()
+    model = topics.fit_topics(vectors, 60, k=3, passes=10, seed=1, batch_size=20)
+    best = {r.page_id: int(max(range(3), key=lambda t: r.weights[t])) for r in topics.topic_mixtures(model, vectors).collect()}
+    assert len({(page_id - 1) % 3 * 3 + topic for page_id, topic in best.items()}) == 3 and len(set(best.values())) == 3
+
+
+def test_digamma_matches_known_values():
+    assert online_lda.digamma(np.array([1.0, 0.5, 10.0, 0.01])) == pytest.approx([-0.5772156649015329, -1.9635100260214235, 2.251752589066721, -100.5608854578687])
 
 
 def test_topic_matrix_fills_missing_topics_with_zero(spark):

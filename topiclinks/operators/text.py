@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from topiclinks.functions import markup
 from topiclinks.operators.ordinals import number_rows
+from topiclinks.session import store_table
 
 log = logging.getLogger(__name__)
 
@@ -72,10 +73,10 @@ def kept_articles(articles: DataFrame, min_tokens: int = 50) -> DataFrame:
 def article_index(kept: DataFrame, start: int = 0) -> DataFrame:
     """``doc_no, page_id, title``: gap-free numbers in page-id order (0-based unless ``start``).
 
-    The id/title projection is persisted: the numbering reads it twice (cut points,
+    The id/title projection is stored: the numbering reads it twice (cut points,
     then numbers), and recomputing it would clean and tokenise the texts again.
     """
-    ids = kept.select("page_id", "title").persist()
+    ids = store_table(kept.select("page_id", "title"), "article-ids")
     return number_rows(ids, "page_id", "doc_no", start).select("doc_no", "page_id", "title")
 
 

@@ -5,21 +5,22 @@ pruned vocabulary (term index = ``term_id``) counts tokens, an element-wise
 product applies ``log2(N / df)``, and a ``Normalizer`` scales each document to
 unit length -- the same numbers as the long-form TF-IDF table, without a Python
 UDF.  Only the vocabulary (at most ``size`` terms) and the fitted topic matrix
-(``k x terms``) live on the driver.
+(``k x terms``) live on the driver; :mod:`topiclinks.operators.online_lda` fits it.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from topiclinks.operators import online_lda
+from topiclinks.operators.online_lda import TopicWeights
+
 
 def tfidf_vectors(kept: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
     """``page_id, known_tokens, features``: sparse L2-normalised TF-IDF vectors indexed by ``term_id``.
@@ -47,50 +48,31 @@ def vector_entries(vectors: DataFrame) -> DataFrame:
             .select("page_id", "e.term_id", "e.weight").where(F.col("weight") != 0))
 
 
-def lda_settings(n_docs: int, k: int = 100, passes: int = 1, batch_size: int = 2000) -> dict:
-    """Spark LDA parameters for online variational Bayes with mini-batches of ``batch_size`` documents.
-
-    One pass over the corpus takes ``1 / subsamplingRate`` iterations; learning
-    decay 0.5 and offset 1.0; symmetric priors fixed at ``1/k``.
-    """
-    rate = min(1.0, batch_size / max(1, n_docs))
-    return dict(k=k, optimizer="online", subsamplingRate=rate, maxIter=max(1, math.ceil(passes / rate)),
-                learningDecay=0.5, learningOffset=1.0, optimizeDocConcentration=False,
-                docConcentration=[1.0 / k], topicConcentration=1.0 / k)
-
-
 def fit_topics(vectors: DataFrame, n_docs: int, k: int = 100, passes: int = 1, seed: int = 999,
-               batch_size: int = 2000) -> LocalLDAModel:
-    """Fit online LDA on TF-IDF weights (fractional weights, not counts)."""
-    lda = LDA(featuresCol="features", topicDistributionCol="topic_distribution", seed=seed,
-              **lda_settings(n_docs, k, passes, batch_size))
-    return lda.fit(vectors)
+               batch_size: int = 2000) -> TopicWeights:
+    """Fit online LDA on TF-IDF weights (fractional weights, not counts); each pass uses every document once."""
+    return online_lda.fit(vectors, n_docs, k, passes, seed, batch_size)
 
 
-def topic_terms(model) -> DataFrame:
+def topic_terms(model: TopicWeights) -> DataFrame:
     """``topic, term_id, weight``: every term's weight in every topic; weights sum to 1 per topic."""
-    topics = model.describeTopics(maxTermsPerTopic=model.vocabSize())
-    return (topics.select(F.col("topic").cast("int").alias("topic"),
-                          F.posexplode(F.arrays_zip(F.col("termIndices").alias("term_id"),
-                                                    F.col("termWeights").alias("weight"))).alias("i", "t"))
-            .select("topic", F.col("t.term_id").cast("int").alias("term_id"), F.col("t.weight").alias("weight")))
+    by_term = model.by_term(model.weights / model.weights.sum(axis=1, keepdims=True))
+    return by_term.select("term_id", F.posexplode("weights").alias("topic", "weight")).select("topic", "term_id", "weight")
 
 
-def document_topics(model, vectors: DataFrame, min_prob: float = 0.01) -> DataFrame:
+def document_topics(model: TopicWeights, vectors: DataFrame, min_prob: float = 0.01) -> DataFrame:
     """``page_id, topic, prob``: each document's topic mixture, weights under ``min_prob`` dropped."""
-    dist = model.transform(vectors).select("page_id", vector_to_array("topic_distribution").alias("p"))
-    return (dist.select("page_id", F.posexplode("p").alias("topic", "prob"))
-            .where(F.col("prob") >= min_prob)
-            .select("page_id", F.col("topic").cast("int").alias("topic"), "prob"))
+    return (vectors.select("page_id", F.posexplode(model.mixture(F.col("features"))).alias("topic", "prob"))
+            .where(F.col("prob") >= min_prob))
 
 
-def topic_mixtures(model, vectors: DataFrame, min_prob: float = 0.0) -> DataFrame:
+def topic_mixtures(model: TopicWeights, vectors: DataFrame, min_prob: float = 0.0) -> DataFrame:
     """``vectors`` with ``weights``, one per topic, in place of ``features``; those under ``min_prob`` are 0.
 
     A document without known words has only zeros.
     """
-    weights = F.transform(vector_to_array("topic_distribution"), lambda p: F.when(p >= min_prob, p).otherwise(F.lit(0.0)))
-    return model.transform(vectors).withColumn("weights", weights).drop("features", "topic_distribution")
+    weights = F.transform(model.mixture(F.col("features")), lambda p: F.when(p >= min_prob, p).otherwise(F.lit(0.0)))
+    return vectors.withColumn("weights", weights).drop("features")
 
 
 def top_terms(terms_by_topic: DataFrame, vocab: DataFrame, n: int = 10) -> DataFrame:

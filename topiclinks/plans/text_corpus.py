@@ -16,6 +16,7 @@ resumed run reads instead of cleaning the texts again.
 
 from __future__ import annotations
 
+import functools
 import logging
 from dataclasses import dataclass
 
@@ -32,9 +33,14 @@ log = logging.getLogger(__name__)
 class Corpus:
     kept: DataFrame     # page_id, title, tokens, n_tokens
     n_docs: int
-    index: DataFrame    # doc_no, page_id, title
     vocab: DataFrame    # term_id, term, df
     bow: DataFrame      # page_id, term_id, tf
+    stages: str         # folder of the stored parts
+
+    @functools.cached_property
+    def index(self) -> DataFrame:
+        """``doc_no, page_id, title``, built when first asked for."""
+        return materialize(self.kept.sparkSession, f"{self.stages}/index", lambda: text.article_index(self.kept))
 
     @property
     def tfidf(self) -> DataFrame:
@@ -44,14 +50,13 @@ class Corpus:
 
 def build(articles: DataFrame, out_dir: str, min_df: int = 20, max_df: float = 0.1, size: int = 100000,
           min_tokens: int = 50) -> Corpus:
-    """Clean and number the articles and choose the vocabulary, each as a stage under ``out_dir/stages``."""
+    """Clean the articles and choose the vocabulary, each as a stage under ``out_dir/stages``."""
     spark, stages = articles.sparkSession, f"{out_dir}/stages"
     kept = materialize(spark, f"{stages}/kept", lambda: text.kept_articles(articles, min_tokens))
     n_docs = kept.count()
-    index = materialize(spark, f"{stages}/index", lambda: text.article_index(kept))
     vocab = materialize(spark, f"{stages}/vocabulary", lambda: text.prune_vocabulary(
         text.build_vocabulary(kept), n_docs, min_df, max_df, size))
-    return Corpus(kept, n_docs, index, vocab, text.bag_of_words(kept, vocab))
+    return Corpus(kept, n_docs, vocab, text.bag_of_words(kept, vocab), stages)
 
 
 def _by_doc_no(matrix: DataFrame, index: DataFrame) -> DataFrame:
