@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from topiclinks.operators import clustering, online_lda, text, topics, topicvectors
+from topiclinks.operators.pagerank import pagerank
 from topiclinks.operators.topicvectors import assemble_features
+from topiclinks.operators.vertex_values import StoredEdges
+from topiclinks.plans import kmeans_job, link_clustering
 from topiclinks.sources.models import load_model, save_model
 from topiclinks.tablequeries import models
 
@@ -52,6 +56,63 @@ def test_power_iteration_matches_dense_iteration(spark):
     assert np.allclose([got[i] for i in ids], v, rtol=1e-12, atol=1e-15)
 
 
+def test_iterations_move_no_edges(spark):
+    """The edge table is read in its buckets; only vertex values are exchanged. Hubs are split, with the same result."""
+    rows = [(1, b, 1.0) for b in range(2, 60)] + [(b, b + 1, 2.0) for b in range(2, 59)]
+    edges = spark.createDataFrame(rows + [(b, a, w) for a, b, w in rows], "source long, target long, weight double")
+    values = spark.range(1, 60).select("id", F.col("id").cast("double").alias("x"))
+    want = {i: sum(w * (a if b == i else b) for a, b, w in rows if i in (a, b)) for i in range(1, 60)}
+    for hub_edges in (5, 1000):
+        with StoredEdges(edges, hub_edges) as stored:
+            after = stored.pass_on(values)
+            assert {r.id: r.received for r in after.collect()} == want
+            assert stored.hubs.count() == (1 if hub_edges == 5 else 0)
+            plan = after._jdf.queryExecution().executedPlan().toString()
+            edge_side = plan[plan.index("ShuffledHashJoin"):].split("BuildRight", 1)[1]
+            scan = edge_side[:edge_side.index(stored.table)]
+            assert "Exchange" not in scan and "Sort" not in scan
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_pagerank_matches_dense_solution(spark, seed):
+    rng = np.random.default_rng(seed)
+    n = 40
+    edges = [(int(a), int(b)) for a, b in zip(rng.integers(0, 30, 120), rng.integers(0, n - 5, 120) ** 2 // n)]
+    edges += [edges[0]] * 3 + [(7, 7)]
+    walk = np.zeros((n, n))
+    for a, b in edges:
+        walk[b, a] += 1
+    out = walk.sum(axis=0)
+    walk = np.where(out > 0, walk / np.maximum(out, 1), 1 / n)
+    want = np.linalg.solve(np.eye(n) - 0.85 * walk, np.full(n, 0.15 / n))
+    pages = spark.range(n).select(F.col("id").alias("page_id"))
+    got = {r.page_id: r.score for r in pagerank(pages.unionAll(pages), spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert len(got) == n and sum(got.values()) == pytest.approx(1, abs=1e-6)
+    assert [got[i] for i in range(n)] == pytest.approx(want, rel=1e-4)
+
+
+def test_every_run_of_the_link_clustering_job_labels_all_vertices(spark, tmp_path):
+    rows = [(a, b, 1.0) for a in range(1, 8) for b in range(a + 1, 8)] + [(9, 10, 1.0), (3, 9, 1.0), (11, 11, 1.0)]
+    edges = spark.createDataFrame(rows, "from_page_id long, to_page_id long, sims double")
+    got = link_clustering.run(edges, str(tmp_path / "job"), k=3, iterations=(2, 4, 6)).collect()
+    for limit in (2, 4, 6):
+        labels = {r.page_id: r.cluster for r in got if r.max_iter == limit}
+        assert set(labels) == {*range(1, 8), 9, 10} and set(labels.values()) <= {0, 1, 2}
+    assert len(got) == 27
+
+
+def test_the_kmeans_job_returns_every_run_with_its_silhouette(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    points = [(i, [float(x) for x in rng.normal(i % 3 * 10, 1, 2)]) for i in range(60)]
+    features = spark.createDataFrame(points, "page_id long, w array<double>").select("page_id", array_to_vector("w").alias("features"))
+    run = kmeans_job.run(features, str(tmp_path / "job"), ks=(3, 2))
+    labels = {(r.k, r.page_id): r.cluster for r in run.labels.collect()}
+    assert len(labels) == 120
+    assert all(len({labels[3, i] for i in range(g, 60, 3)}) == 1 for g in range(3)) and len({labels[3, i] for i in range(3)}) == 3
+    scores = {r.k: (r.points, r.silhouette) for r in run.silhouettes.collect()}
+    assert set(scores) == {2, 3} and scores[3][0] == 60 and scores[3][1] > 0.9 > scores[2][1]
+
+
 def test_power_iteration_random_start_is_stable(spark):
     rows = [(a, b, 1.0) for a in range(1, 8) for b in range(a + 1, 8)]
     weighted = clustering.undirected_weights(spark.createDataFrame(rows, "src long, dst long, sims double"))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclinks.operators import graph, links, maintenance
+from topiclinks.operators.pagerank import pagerank
+from topiclinks.plans import link_history as history
 from topiclinks.session import new_work_dir, read_table
 from topiclinks.sources.csv_tables import read_csv_table, write_csv_table
 
@@ -197,3 +199,15 @@ def link_graph_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages about which the page snapshot and the article dump disagree."""
     return maintenance.dump_differences(read_table(spark, tables_dir, "page"), read_table(spark, tables_dir, "articles"))
+
+
+def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every resolved link with the periods in which the dated link snapshots have it; the history is written as a table."""
+    page, snapshots = read_table(spark, tables_dir, "page"), read_table(spark, tables_dir, "link_snapshots")
+    return history.extend(page, snapshots, new_work_dir(spark, "link-history"))
+
+
+def article_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every article in the resolved link graph."""
+    g = _graph(spark, tables_dir)
+    return pagerank(g.article_ids, g.edges)

@@ -206,3 +206,23 @@ UNION ALL SELECT page_id, 'namespace' FROM b WHERE page_namespace <> ns
 UNION ALL SELECT page_id, 'title' FROM b WHERE page_namespace = 0 AND ns = 0 AND replace(page_title, '_', ' ') <> title
 UNION ALL SELECT page_id, 'redirect' FROM b WHERE (page_is_redirect = 1) <> redirects
 UNION ALL SELECT page_id, 'revision' FROM b WHERE page_latest <> revision_id"""
+
+
+# Neighbouring dates have neighbouring numbers, so a link's dates without a break share the difference of number and rank.
+LINK_HISTORY_SQL = """
+WITH d AS (SELECT snapshot_date AS day, row_number() OVER (ORDER BY snapshot_date) AS n FROM (SELECT DISTINCT snapshot_date FROM link_snapshots)),
+p AS (SELECT DISTINCT page_id, page_title, page_is_redirect FROM page WHERE page_namespace = 0),
+art AS (FROM p WHERE page_is_redirect = 0),
+l AS (SELECT DISTINCT snapshot_date AS day, pl_from, pl_title FROM link_snapshots WHERE pl_namespace = 0 AND pl_from_namespace = 0),
+direct AS (SELECT page_title AS title, min(page_id) AS dst FROM art GROUP BY page_title),
+rt AS (SELECT day, page_title AS title, count(DISTINCT pl_title) AS targets, min(pl_title) AS target
+       FROM p JOIN l ON pl_from = page_id WHERE page_is_redirect = 1 GROUP BY day, page_title),
+viared AS (SELECT day, rt.title, dst FROM rt JOIN direct ON direct.title = target WHERE targets = 1),
+e AS (SELECT DISTINCT l.day, pl_from AS src, coalesce(a.dst, v.dst, CASE WHEN contains(pl_title, '"') THEN q.dst END) AS dst
+      FROM l LEFT JOIN direct a ON a.title = pl_title
+      LEFT JOIN viared v ON v.title = pl_title AND v.day = l.day
+      LEFT JOIN direct q ON q.title = '"' || replace(pl_title, '"', '""') || '"'
+      WHERE pl_from IN (SELECT page_id FROM art)),
+runs AS (SELECT src, dst, day, n, n - row_number() OVER (PARTITION BY src, dst ORDER BY n) AS run FROM e JOIN d USING (day) WHERE dst IS NOT NULL)
+SELECT src, dst, min(day) AS first_date, CASE WHEN max(n) < (SELECT max(n) FROM d) THEN max(day) END AS last_date
+FROM runs GROUP BY src, dst, run"""
