@@ -92,7 +92,7 @@ def test_pairs_among_many_that_just_miss(spark):
 
 
 def test_all_blocks_of_a_large_bucket_meet(spark, monkeypatch):
-    monkeypatch.setattr(module, "GROUP", 4)
+    monkeypatch.setattr(module, "BLOCK_TEXTS", 4)
     got = near_duplicates(spark.createDataFrame(filled_in_forms(300, 20), "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 if i < 40 else i for i in range(300)}
 

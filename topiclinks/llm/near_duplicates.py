@@ -21,10 +21,8 @@ REGISTERS = BANDS * ROWS
 # Two signatures of similarity 0.8 differ in 25.6 of the 256 compared bits on average, with a
 # standard deviation of 4.8. This bound is 5 deviations higher.
 MOST_BITS = 50
-# In the first round, each member of a bucket is compared with about so many others, and with so many times more in each later one.
-FIRST, WIDER = 8, 8
-# Larger buckets are split into blocks of about so many members, and each block is compared with each.
-GROUP = 4096
+# Larger buckets are split into blocks of about so many members and so many bytes of text, and each block is compared with each.
+BLOCK_TEXTS, BLOCK_BYTES = 2048, 4 << 20
 # Size of the bitmap that tells most texts without a candidate apart: 8 MB, whatever the number of documents.
 BITMAP_BITS = 1 << 26
 
@@ -130,31 +128,49 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
 
-def due_pairs(batches: Iterator[pa.RecordBatch], low: int, high: int) -> Iterator[pa.RecordBatch]:
-    """The pairs of each group whose turn is from ``low`` to below ``high``, in different components and with similar signatures.
+def near_pairs(bits: np.ndarray, left: np.ndarray, right: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a left and a right member with different labels whose signatures allow the threshold, the most similar first.
 
-    A group holds one block of a bucket, or two that are compared with each other. A pair's turn is a number below the size ``n`` of the bucket. It depends on the two members alone.
+    Left and right are two blocks, or the same one, whose pairs are then returned once.
+    """
+    found = []
+    for at in range(0, len(left), 256):
+        part = left[at:at + 256]
+        apart = sum(np.bitwise_count(bits[part, None, i] ^ bits[None, right, i]).astype(np.int16) for i in range(bits.shape[1]))
+        own, other = np.nonzero((apart <= MOST_BITS) & (label[part, None] != label[None, right]) & ((left[0] != right[0]) | (part[:, None] < right)))
+        found.append(np.stack([apart[own, other], part[own], right[other]]))
+    apart, own, other = np.concatenate(found, axis=1)
+    order = np.argsort(apart, kind="stable")
+    return own[order], other[order]
+
+
+def link_groups(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Links that join the components which meet in a group, fewer than the group has members.
+
+    A group holds one block of a bucket, or two that are compared with each other. Two members are compared only in the first band that they
+    share, and only while they are in different components.
     """
     for batch in batches:
         for row in range(batch.num_rows):
-            nodes, n = batch.column("nodes")[row].values, np.uint64(batch.column("n")[row].as_py())
-            hashes = batch.column("hashes")[row].values.to_numpy().view(np.uint64)
-            bits = batch.column("bits")[row].values.to_numpy().view(np.uint64).reshape(len(nodes), -1)
-            component = pc.rank(batch.column("components")[row].values, tiebreaker="dense").to_numpy().astype(np.int64)
-            block = batch.column("blocks")[row].values.to_numpy()
-            left, right = block == block.min(), block == block.max()
-            # One of the two is always outside the largest component.
-            outside = component != np.bincount(component).argmax()
-            for owns, others in ((left & outside, right), (left & ~outside, right & outside)):
-                owns, others = np.flatnonzero(owns), np.flatnonzero(others)
-                for at in range(0, len(owns), 256):
-                    part = owns[at:at + 256]
-                    apart = sum(np.bitwise_count(bits[part, None, i] ^ bits[None, others, i]).astype(np.int16) for i in range(bits.shape[1]))
-                    own, other = np.nonzero((apart <= MOST_BITS) & (component[part, None] != component[None, others]))
-                    own, other = part[own], others[other]
-                    turn = ((mix(hashes[own] ^ hashes[other]) >> np.uint64(32)) * n) >> np.uint64(32)
-                    due = (turn >= low) & (turn < high)
-                    yield pa.RecordBatch.from_arrays([nodes.take(pa.array(own[due])), nodes.take(pa.array(other[due]))], names=["a", "b"])
+            nodes, component, texts = (batch.column(name)[row].values for name in ("nodes", "components", "texts"))
+            label = pc.rank(component, tiebreaker="dense").to_numpy().astype(np.int64)
+            bits, keys = (batch.column(name)[row].values.to_numpy().view(np.uint64).reshape(len(nodes), -1) for name in ("bits", "keys"))
+            block, key = batch.column("blocks")[row].values.to_numpy(), np.int64(batch.column("key")[row].as_py()).view(np.uint64)
+            band = int(np.flatnonzero(keys[0] == key)[0])
+            own, other = near_pairs(bits, np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max()), label)
+            if not len(own):
+                continue
+            text, item, weight = weighted_shingles(split_words(texts))
+            first, links = np.searchsorted(text, np.arange(len(nodes) + 1)), []
+            for at in range(0, len(own), 1 << 14):
+                a, b = own[at:at + (1 << 14)], other[at:at + (1 << 14)]
+                due = (label[a] != label[b]) & ~(keys[a, :band] == keys[b, :band]).any(axis=1)
+                for i, j in zip(a[due].tolist(), b[due].tolist()):
+                    if label[i] != label[j] and probability_jaccard(*(x[first[k]:first[k + 1]] for k in (i, j) for x in (item, weight))) >= threshold:
+                        links.append((i, j))
+                        label[label == label[j]] = label[i]
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([nodes.take(pa.array(a)), nodes.take(pa.array(b))], names=["a", "b"])
 
 
 def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -180,9 +196,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     similarity of at least ``threshold`` over weighted shingles of five words. Classes are the
     connected components. A pair of similarity 0.8 shares one of the 32 bands with probability 0.997, one of 0.9 nearly always.
 
-    Large groups never become all pairs. Equal texts count as one. In each band's bucket, all members are
-    first compared with one of them, the one that shares most buckets with others. Where members are
-    still in different classes, all their pairs get a turn, a few in the first round and more in each later one. Pairs
+    Large groups never become rows of all pairs. Equal texts count as one. In each band's bucket, all members are
+    first compared with one of them, the one that shares most buckets with others. Buckets whose members are then still in different classes
+    are searched for links between these classes within tasks, which return only links that join two of them. Pairs
     whose classes have joined by then, or whose signatures rule out the threshold, are not compared.
 
     A null text, or one without words, links only to equal texts, a null one to none. A row with a null id gets a null class.
@@ -213,32 +229,25 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
         out = pairs.select("a", "b", F.lit(0.0).alias("similarity")).schema
         return stored(both.mapInArrow(compare, out).where(F.col("similarity") >= threshold).select("a", "b"), "verified")
 
-    tested = stored(first_pairs, "pairs")
-    links = verified(tested)
-    bits = texts.select(F.col("node").alias("_node"), "bits")
+    links = verified(stored(first_pairs, "pairs"))
+    classes = stored(components(links), "classes").withColumnRenamed("node", "_node")
+    placed = members.join(classes, F.col("node") == F.col("_node"), "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = stored(placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                   .where("least < most").select(F.col("key").alias("_key")), "mixed-buckets")
+    placed = stored(placed.join(mixed, F.col("key") == F.col("_key")).drop("_key"), "mixed-members")
+    # Stored before they meet the members, so that the buckets of a text that has many are split over tasks.
+    meant = stored(bodies.join(placed.select(F.col("node").alias("_node")).distinct(), F.col("id") == F.col("_node")).drop("_node"), "mixed-texts")
+    sizes = placed.join(meant.select("id", F.octet_length("text").cast("long").alias("bytes")), F.col("node") == F.col("id")).groupBy(F.col("key").alias("_key")).agg(
+        F.greatest(F.ceil(F.sum("bytes") / BLOCK_BYTES), F.ceil(F.count("*") / BLOCK_TEXTS)).alias("n_blocks"))
+    signs = texts.select(F.col("node").alias("_node"), "bits", "keys")
+    open_ = placed.join(stored(sizes, "bucket-blocks"), F.col("key") == F.col("_key")).join(signs, F.col("node") == F.col("_node")).join(meant, F.col("node") == F.col("id"))
+    open_ = open_.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks"))).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+    groups = open_.groupBy("key", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right")).agg(
+        F.collect_list("node").alias("nodes"), F.collect_list("component").alias("components"), F.collect_list("text").alias("texts"),
+        F.collect_list("block").alias("blocks"), F.flatten(F.collect_list("bits")).alias("bits"), F.flatten(F.collect_list("keys")).alias("keys"))
+    found = stored(groups.mapInArrow(functools.partial(link_groups, threshold=threshold), links.schema), "found-links")
+    links = found.unionAll(classes.select(F.col("_node").alias("a"), F.col("component").alias("b")))
     classes = stored(components(links), "classes").withColumnRenamed("node", "_node")
-    low, high = 0, FIRST
-    while True:
-        placed = members.where(F.col("n") > low).join(classes, F.col("node") == F.col("_node"), "left").select(
-            "key", "node", "n", F.coalesce("component", "node").alias("component"))
-        mixed = stored(placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                       .where("least < most").select(F.col("key").alias("_key")), "mixed-buckets")
-        if mixed.isEmpty():
-            break
-        open_ = placed.join(mixed, F.col("key") == F.col("_key")).join(bits, F.col("node") == F.col("_node"))
-        blocks = F.ceil(F.col("n") / GROUP)
-        open_ = open_.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        groups = open_.groupBy("key", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right")).agg(
-            F.first("n").alias("n"), F.collect_list("node").alias("nodes"), F.collect_list("component").alias("components"),
-            F.collect_list(F.xxhash64("node")).alias("hashes"), F.collect_list("block").alias("blocks"), F.flatten(F.collect_list("bits")).alias("bits"))
-        due = groups.drop("key", "left", "right").mapInArrow(functools.partial(due_pairs, low=low, high=high), first_pairs.schema)
-        due = due.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = stored(due.join(tested.toDF("_a", "_b"), (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b")), "left_anti"), "pairs")
-        tested, found = tested.unionAll(pairs), verified(pairs)
-        if not found.isEmpty():
-            links = found.unionAll(classes.select(F.col("_node").alias("a"), F.col("component").alias("b")))
-            classes = stored(components(links), "classes").withColumnRenamed("node", "_node")
-        low, high = high, high * WIDER
 
     by_copy = texts.join(classes, F.col("node") == F.col("_node"), "left").select(F.col("copy").alias("_copy"), F.coalesce("component", "node").alias("class_id"))
     known = signed.select("id", "copy").join(by_copy, F.col("copy") == F.col("_copy")).select("id", "class_id")
