@@ -46,6 +46,8 @@ def test_page_dump_roundtrip_and_malformed(spark, tmp_path):
     assert all(r.page_links_updated is None and r.page_lang is None for r in rows)
     assert {r.page_random for r in rows} == {0.5}
     assert scan.malformed.count() == 2
+    stored, skipped = mysql_dump.store(scan, str(tmp_path / "stored"))
+    assert skipped == 2 and stored.columns == scan.rows.columns and sorted(map(repr, stored.collect())) == sorted(map(repr, rows))
 
 
 def test_pagelinks_dump_skips_empty_titles(spark, tmp_path):
@@ -197,3 +199,5 @@ def test_record_after_a_truncated_one_is_read(spark, tmp_path):
     scan = xml_dump.read_article_dump(spark, str(tmp_path / "dump.xml"))
     assert sorted(r.page_id for r in scan.rows.collect()) == [1, 3]
     assert scan.truncated.count() == 1
+    stored, skipped = xml_dump.store(scan, str(tmp_path / "stored"))
+    assert skipped == 1 and sorted(r.page_id for r in stored.collect()) == [1, 3]
