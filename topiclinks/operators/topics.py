@@ -81,3 +81,20 @@ def top_terms(terms_by_topic: DataFrame, vocab: DataFrame, n: int = 10) -> DataF
     ranked = terms_by_topic.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return (ranked.join(F.broadcast(vocab.select("term_id", "term")), "term_id")
             .select("topic", F.col("rank").cast("int").alias("rank"), "term", "weight"))
+
+
+def describe_clusters(labels: DataFrame, entries: DataFrame, vocab: DataFrame, n: int = 10) -> DataFrame:
+    """``run, cluster, rank, term, weight, members``: the ``n`` terms of greatest mean TF-IDF weight in each cluster.
+
+    ``labels`` holds ``run, page_id, cluster`` of articles in the corpus, repeats allowed; ``members`` counts them. Weights
+    that agree to 9 decimals are ties and go by term.
+    """
+    labels = labels.select("run", "page_id", "cluster").distinct()
+    sizes = labels.groupBy("run", "cluster").agg(F.count("*").alias("members"))
+    sums = labels.join(entries, "page_id").groupBy("run", "cluster", "term_id").agg(F.sum("weight").alias("total"))
+    # No more rows than the vocabulary has terms, and than the runs have clusters.
+    weights = (sums.join(F.broadcast(vocab.select("term_id", "term")), "term_id").join(F.broadcast(sizes), ["run", "cluster"])
+               .withColumn("weight", F.col("total") / F.col("members")).where(F.col("weight") > 0))
+    order = Window.partitionBy("run", "cluster").orderBy(F.desc(F.round("weight", 9)), "term")
+    return (weights.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("run", "cluster", "rank", "term", "weight", "members"))

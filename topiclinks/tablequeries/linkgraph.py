@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from topiclinks.operators import graph, links, maintenance
 from topiclinks.operators.pagerank import pagerank
 from topiclinks.plans import link_history as history
-from topiclinks.session import new_work_dir, read_table
+from topiclinks.session import new_work_dir, read_table, store_table
 from topiclinks.sources.csv_tables import read_csv_table, write_csv_table
 
 
@@ -26,7 +26,7 @@ def filter_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Namespace-0 pages labelled 'article' or 'redirect'; both kinds are also written as headed CSV."""
-    pages = links.filter_pages(read_table(spark, tables_dir, "page")).persist()
+    pages = store_table(links.filter_pages(read_table(spark, tables_dir, "page")), "pages")
     articles, redirects = links.split_redirects(pages)
     work = new_work_dir(spark, "split-redirects")
     write_csv_table(articles, f"{work}/article_pages")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topiclinks.operators import text, topics
-from topiclinks.session import new_work_dir, read_table
+from topiclinks.operators import links, suggestions, text, topics
+from topiclinks.session import new_work_dir, read_table, store_table
 
 
 def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pruned_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = 20, max_df: float = 0.1,
                       size: int = 100000) -> tuple[DataFrame, DataFrame, int]:
-    """``(kept articles, pruned vocabulary, N)`` with the kept articles persisted for reuse."""
-    kept = _kept(spark, tables_dir).persist()
+    """``(kept articles, pruned vocabulary, N)`` with the kept articles stored for reuse."""
+    kept = store_table(_kept(spark, tables_dir), "kept-articles")
     n_docs = kept.count()
     vocab = text.prune_vocabulary(text.build_vocabulary(kept), n_docs, min_df, max_df, size)
     return kept, vocab, n_docs
@@ -69,7 +69,21 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles split into level-2 sections; one gzipped JSON object per article is also written."""
-    sections = text.segment_sections(text.text_documents(_articles(spark, tables_dir))).persist()
+    sections = store_table(text.segment_sections(text.text_documents(_articles(spark, tables_dir))), "sections")
     path = f"{new_work_dir(spark, 'sections')}/sections"
     text.sections_by_article(sections).write.option("compression", "gzip").json(path)
     return sections
+
+
+def suggest_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every article, the ten articles closest to it in text that it does not link to yet."""
+    graph = links.LinkGraph(read_table(spark, tables_dir, "page"), read_table(spark, tables_dir, "pagelinks"))
+    vectors = topics.tfidf_vectors(*pruned_vocabulary(spark, tables_dir))
+    return suggestions.suggest_links(vectors.join(graph.article_ids.distinct(), "page_id", "left_semi"), graph.edges)
+
+
+def describe_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most typical words of every cluster of every stored run."""
+    kept, vocab, n_docs = pruned_vocabulary(spark, tables_dir)
+    labels = read_table(spark, tables_dir, "cluster_labels").join(kept.select("page_id"), "page_id", "left_semi")
+    return topics.describe_clusters(labels, topics.vector_entries(topics.tfidf_vectors(kept, vocab, n_docs)), vocab)
