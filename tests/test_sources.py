@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bz2
 import os
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -112,6 +113,28 @@ def test_csv_roundtrip_keeps_awkward_titles(spark, tmp_path):
         assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
+def test_large_file_with_line_breaks_in_quotes_is_read_by_many_tasks(spark, tmp_path):
+    rng = random.Random(1)
+
+    def text() -> str:  # made up to be hard to cut
+        return "".join(rng.choice(["a", "é", '"', '""', ",", "\n", "\n\n", "\r\n", " ", "x" * 30]) for _ in range(rng.randint(1, 12)))
+
+    rows = [(i, text(), None if i % 9 == 0 else text(), i / 4) for i in range(400)]
+    schema = "id long, title string, note string, weight double"
+    csv_tables.write_csv_table(spark.createDataFrame(rows, schema), str(tmp_path / "run a"), parts=2)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        assert csv_tables._largest_file(spark, str(tmp_path / "run a")) > 10 * 700
+        got = csv_tables.read_csv_table(spark, str(tmp_path / "run a"), schema)
+        assert sorted(map(tuple, got.collect())) == rows
+        assert spark.read.text(str(tmp_path / "run a")).rdd.getNumPartitions() > 20
+        parts = csv_tables.union_parts(spark, str(tmp_path / "run a"), schema)
+        assert {r.run for r in parts.collect()} == {"run a"} and parts.count() == 400
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_edge_list_with_repeated_headers(spark, tmp_path):
     path = tmp_path / "edges.csv"
     path.write_text("from_page_id,to_page_id,sims\n1,2,1.0\n2,3,1.0\nfrom_page_id,to_page_id,sims\n"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,17 +44,64 @@ def write_csv_table(df: DataFrame, path: str, parts: int | None = None, mode: st
 def read_csv_table(spark: SparkSession, path, schema: StructType | str | None = None) -> DataFrame:
     """Read headed CSV written by :func:`write_csv_table`; with ``schema`` no inference happens.
 
-    A file whose text may hold line breaks is read by one task; files of numbers alone are split.
+    Large files are read by many tasks, also where quoted text holds line breaks (with ``schema``, see :func:`_split_records`).
     """
+    return _read(spark, path, schema).drop("_file")
+
+
+def _read(spark: SparkSession, path, schema: StructType | str | None) -> DataFrame:
+    """The table, with each row's ``_file``."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     has_text = schema is None or any(f.dataType.typeName() == "string" for f in schema.fields)
+    if has_text and schema is not None and _largest_file(spark, path) > _split_bytes(spark):
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parsed = _split_records(spark, path).select("_file", F.from_csv("record", ddl, CSV_OPTIONS | {"multiLine": "true"}).alias("row"))
+        return parsed.select("row.*", "_file")
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", has_text)
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return reader.csv(path).withColumn("_file", F.col("_metadata.file_path"))
+
+
+def _largest_file(spark: SparkSession, path) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    """The size up to which one task reads a whole file anyway."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
+def _split_records(spark: SparkSession, path) -> DataFrame:
+    """``_file, record``: the records of headed CSV files, found by many tasks for each file, without the headers.
+
+    A line starts a record if an even number of quotes stands before it in the file. Each block of a file counts its quotes and
+    its possible starts; the blocks' totals, one row each, are added up; then every line knows its record. Only records of several lines are put together in a shuffle.
+    """
+    block = ["_file", "_block"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("line"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"))
+    so_far = Window.partitionBy(*block).orderBy("line")
+    lines = lines.withColumn("open", (F.sum("odd").over(so_far) - F.col("odd")) % 2)
+    # How many records start up to a line, if its block begins outside quotes, and if inside.
+    lines = lines.withColumns({"if_outside": F.sum(1 - F.col("open")).over(so_far), "if_inside": F.sum("open").over(so_far)})
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*block).agg(F.sum("odd").alias("quotes"), F.max("if_outside").alias("outside"), F.max("if_inside").alias("inside"))
+    blocks = blocks.withColumn("begins_inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
+    starts = F.when(F.col("begins_inside"), F.col("inside")).otherwise(F.col("outside"))
+    blocks = blocks.withColumn("before", F.coalesce(F.sum(starts).over(earlier), F.lit(0))).select(*block, "begins_inside", "before")
+
+    lines = lines.join(blocks, block)
+    number = F.col("before") + F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    inside = F.col("begins_inside") != (F.col("open") == 1)
+    lines = lines.select("_file", "_block", "line", "value", number.alias("number"), (~inside & (F.col("odd") == 0)).alias("whole")).where("number > 1")
+    parts = lines.where("not whole").groupBy("_file", "number").agg(F.sort_array(F.collect_list(F.struct("_block", "line", "value"))).alias("parts"))
+    records = lines.where("whole").select("_file", F.col("value").alias("record")).unionAll(parts.select("_file", F.array_join("parts.value", "\n")))
+    return records.where("record <> ''")
 
 
 def read_edge_list(spark: SparkSession, path, weighted: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +138,7 @@ def read_labels(spark: SparkSession, path, id_col: str = "page_id", cluster_col:
 
 def union_parts(spark: SparkSession, paths, schema: StructType | str) -> DataFrame:
     """Union headed CSV parts from several run folders, adding ``run`` = the parent folder name."""
-    df = read_csv_table(spark, paths, schema)
+    df = _read(spark, paths, schema)
     # The path is URL-encoded, except that a plus sign stands for itself.
-    run = F.url_decode(F.replace(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
-    return df.select(run.alias("run"), *df.columns)
+    run = F.url_decode(F.replace(F.regexp_extract("_file", r"([^/]+)/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
+    return df.select(run.alias("run"), *[c for c in df.columns if c != "_file"])
