@@ -39,14 +39,22 @@ def test_frequent_lines_go_and_depleted_documents_too(spark):
     assert kept[3] == own[3]
 
 
+def test_footers_of_small_hosts_go_too(spark):
+    footer = "contact us " * 8
+    letters = str.maketrans("0123456789", "abcdefghij")  # digits count as alike
+    docs = [(i, " ".join(f"w{i}x{k}" for k in range(80)).translate(letters) + ("\n" + footer if i % 50 < 11 else ""), f"host{i // 50}") for i in range(100)]
+    kept = {r.doc_id: r.text for r in keep_good(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()}
+    assert len(kept) == 100 and not any("contact" in text for text in kept.values())
+
+
 def test_empty_table(no_documents):
     assert judge_quality(no_documents).count() == 0
     assert keep_good(no_documents).columns == no_documents.columns
 
 
 def test_stage_keeps_columns_and_good_documents(documents):
-    kept = keep_good(documents)
+    kept = keep_good(documents, least=20)  # no line is that frequent
     assert kept.columns == documents.columns
-    want = {r.doc_id for r in judge_quality(documents).where("kept").collect()}
+    want = {r.doc_id for r in judge_quality(documents, least=20).where("kept").collect()}
     assert {r.doc_id for r in kept.collect()} == want
     assert kept.join(documents.select("doc_id", F.col("text").alias("before")), "doc_id").where("text <> before").count() == 0

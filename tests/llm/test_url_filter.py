@@ -61,3 +61,9 @@ def test_ranks_match_a_dense_iteration(spark):
             rank = passed + first * (1 - passed.sum())
         for host, value in enumerate(rank):
             assert got.get(host, (0, 0))[side] == pytest.approx(value, abs=1e-5)
+
+
+def test_distrust_reaches_hosts_far_away(spark):
+    edges = spark.createDataFrame([(f"h{i}", f"h{i + 1}") for i in range(25)], "src string, dst string")
+    ranks = {r.host: r for r in spread_trust(edges, spark.createDataFrame([("h25", 0, 1)], "host string, trusted long, blocked long")).collect()}
+    assert len(ranks) == 26 and all(r.distrust > r.trust == 0 for r in ranks.values())

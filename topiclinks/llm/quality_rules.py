@@ -38,21 +38,19 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
         F.transform("full_lines", lambda x: F.struct(line_key(x).alias("key"), F.regexp_count(x, F.lit(WORD)).alias("words"))).alias("lines"),
-        # The window's hash, rounded down to a multiple of the number of words, plus its position: sorting
-        # these numbers brings equal windows together and keeps track of where they stand.
+        # Sorted by hash, equal windows stand together and keep their positions.
         F.expr("""
-            if(size(words) < 3, array(), sort_array(transform(transform(sequence(0, size(words) - 3),
-                i -> shiftrightunsigned(xxhash64(words[i], words[i + 1], words[i + 2]), 2)),
-                (h, i) -> h - h % size(words) + i)))""").alias("windows"))
+            if(size(words) < 3, array(), sort_array(transform(sequence(0, size(words) - 3),
+                i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) as hash, i as at))))""").alias("windows"))
     rows = rows.withColumn("repeats", F.expr("""
         sort_array(transform(filter(windows, (x, i) ->
-            (i > 0 and x div n_words = get(windows, i - 1) div n_words) or
-            (i < size(windows) - 1 and x div n_words = get(windows, i + 1) div n_words)), x -> x % n_words))"""))
+            (i > 0 and x.hash = get(windows, i - 1).hash) or
+            (i < size(windows) - 1 and x.hash = get(windows, i + 1).hash)), x -> cast(x.at as long)))"""))
     covered = F.expr("""aggregate(transform(repeats, (p, i) -> if(i = 0, 3L, least(3L, p - get(repeats, i - 1)))), 0L, (s, x) -> s + x)""")
     return rows.withColumn("n_repeat_words", covered).drop("windows", "repeats")
 
 
-def frequent_lines(stats: DataFrame, share: float = 0.1, least: int = 20) -> DataFrame:
+def frequent_lines(stats: DataFrame, share: float = 0.1, least: int = 2) -> DataFrame:
     """``host``, ``key`` of the lines that stand in more than ``share`` of a host's documents, and in more than ``least``.
 
     Exact copies of a document count as one: copying is no sign of boilerplate.
@@ -63,7 +61,7 @@ def frequent_lines(stats: DataFrame, share: float = 0.1, least: int = 20) -> Dat
     return counted.join(total, F.col("host").eqNullSafe(F.col("_host"))).where(F.col("n") > share * F.col("host_docs")).select("host", "key")
 
 
-def judge_quality(docs: DataFrame, share: float = 0.1, least: int = 20, left: float = 0.3, id_col: str = "doc_id",
+def judge_quality(docs: DataFrame, share: float = 0.1, least: int = 2, left: float = 0.3, id_col: str = "doc_id",
                   text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Decide which documents to keep; one row for each row of ``docs``.
 

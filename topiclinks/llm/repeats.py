@@ -20,6 +20,7 @@ PAIR_ROUNDS = 2
 LONGEST = 2 << PAIR_ROUNDS
 # Starts, counted from a window's, of the symbols that the window's own words determine.
 INNER = WINDOW - 2 * LONGEST - LONGEST + 1
+OTHER_BYTE_VALUE = mix(np.arange(1001, 1257, dtype=np.uint64) * GOLDEN)
 
 
 def named_symbols(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -95,9 +96,13 @@ def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def suspect_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and position of each window whose anchor is among the document's shared ones."""
+    """Position and hash of each window whose anchor is among the document's shared ones.
+
+    The hash has 128 bits, half of them from other hashes of the words, so that different windows don't meet at any size.
+    """
     for batch in chunks(batches, "text"):
         words = split_words(batch.column("text"))
+        others = span_hashes(OTHER_BYTE_VALUE[words.data], words.start, words.stop)
         window, anchor = windows_and_anchors(words)
         shared = batch.column("shared")
         owner = np.repeat(np.arange(batch.num_rows), shared.value_lengths().to_numpy())
@@ -107,7 +112,7 @@ def suspect_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         text = np.searchsorted(words.first, window, "right") - 1
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(pa.array(text)), pa.array((window - words.first[text]).astype(np.int32)),
-             pa.array(span_hashes(words.hash, window, window + WINDOW).view(np.int64))], names=["id", "start", "window"])
+             *[pa.array(span_hashes(hashes, window, window + WINDOW).view(np.int64)) for hashes in (words.hash, others)]], names=["id", "start", "window", "check"])
 
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,21 +156,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       F.array(F.lit(0)).alias("places")).schema
     outlines = stored(rows.mapInArrow(outline, out), "outlines")
     known = outlines.where("id is not null")
-    originals = known.where(F.col("n_words") >= WINDOW).groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that both sides of the join are plain shuffles, whose large partitions Spark can split.
+    originals = stored(known.where(F.col("n_words") >= WINDOW).groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1"), "originals")
     copies = stored(known.join(originals.withColumnRenamed("digest", "_digest"), F.col("digest") == F.col("_digest")).where("id > first_id").select("id").distinct(), "copies")
 
     # ``content`` stands for the text: copies of one text don't make an anchor shared.
     anchors = known.select("id", "content", F.explode(F.arrays_zip("anchors", "places")).alias("at"))
-    # Stored, so that both sides of the next join are plain shuffles, whose large partitions Spark can split.
     shared = stored(anchors.groupBy(F.col("at.anchors").alias("anchor")).agg(F.min("content").alias("low"), F.max("content").alias("high"))
                     .where("low < high").select("anchor"), "shared-anchors")
     places = anchors.join(shared, F.col("at.anchors") == F.col("anchor")).groupBy("id").agg(F.collect_set("at.places").alias("shared")).withColumnRenamed("id", "_id")
     suspects = stored(rows.join(places, F.col("id") == F.col("_id")).join(copies.withColumnRenamed("id", "_copy"), F.col("id") == F.col("_copy"), "left_anti")
                       .select("id", "text", "shared").dropDuplicates(["id"]), "suspects")
 
-    windows = suspects.mapInArrow(suspect_windows, suspects.select("id", F.lit(0).alias("start"), F.lit(0).cast("long").alias("window")).schema)
-    earliest = stored(windows.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id"), "repeated-windows").withColumnRenamed("window", "_window")
-    later = windows.join(earliest, F.col("window") == F.col("_window")).where("id > first_id")
+    windows = suspects.mapInArrow(suspect_windows, suspects.select("id", F.lit(0).alias("start"), *[F.lit(0).cast("long").alias(c) for c in ("window", "check")]).schema)
+    earliest = stored(windows.groupBy("window", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id"), "repeated-windows").withColumnsRenamed({"window": "_window", "check": "_check"})
+    later = windows.join(earliest, (F.col("window") == F.col("_window")) & (F.col("check") == F.col("_check"))).where("id > first_id")
     starts = later.groupBy("id").agg(F.collect_list("start").alias("starts")).withColumnRenamed("id", "_id")
     out = suspects.select("id", F.lit(0).cast("long").alias("n_removed"), "text").schema
     partly = suspects.join(starts, F.col("id") == F.col("_id")).select("id", "text", "starts")

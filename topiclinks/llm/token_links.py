@@ -102,14 +102,14 @@ def linked_pairs(a: pa.Table, b: pa.Table, group_a: np.ndarray, group_b: np.ndar
     return links.group_by(["doc", "pair"], use_threads=False).aggregate([("uses", "sum")]).sort_by("doc")
 
 
-def align(batches: Iterator[pa.RecordBatch], rank_file: str, piece_file: str, with_groups: bool) -> Iterator[pa.RecordBatch]:
+def align(batches: Iterator[pa.RecordBatch], rank_file: str, piece_file: str, with_groups: bool, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Encode both ways, cut at common token ends, and count the linked ids of each block of documents.
 
     A document refers to its links by their ``places`` in the block's ``pairs``, which the first row of the block holds, with the number of documents of each.
     """
     encoding, pieces = load_encoding(rank_file), load_pieces(piece_file)
     known_a, known_b = rank_bytes(rank_file), piece_bytes(piece_file)
-    for number, batch in enumerate(chunks(batches, "text", BLOCK_BYTES)):
+    for number, batch in enumerate(chunks(batches, "text", block_bytes)):
         n, texts = batch.num_rows, [text or "" for text in batch.column("text").to_pylist()]
         whole = [f" {text}".encode() if text else b"" for text in texts]
         a = pa.array([encoding.encode_ordinary(f" {text}") if text else [] for text in texts], pa.list_(pa.int32()))
@@ -171,7 +171,7 @@ def align_tokens(docs: DataFrame, rank_file: str, piece_file: str, with_groups:
     number, numbers = F.lit(0).cast("long"), F.array(F.lit(0).cast("long"))
     out = rows.select(number.alias("block"), "id", *[number.alias(c) for c in ("n_a", "n_b", "n_groups", "n_links")], F.lit("").alias("groups_sha256"), F.col("text").alias("groups"),
                       F.array(F.lit(0)).alias("places"), *[numbers.alias(c) for c in ("uses", "pairs", "n_docs")])
-    aligned = stored(rows.mapInArrow(functools.partial(align, rank_file=rank_file, piece_file=piece_file, with_groups=with_groups), out.schema), "aligned")
+    aligned = stored(rows.mapInArrow(functools.partial(align, rank_file=rank_file, piece_file=piece_file, with_groups=with_groups, block_bytes=BLOCK_BYTES), out.schema), "aligned")
 
     pairs = aligned.where("size(pairs) > 0").select("block", F.posexplode(F.arrays_zip("pairs", "n_docs")).alias("place", "at")).select("block", "place", "at.*")
     totals = stored(pairs.groupBy(F.col("pairs").alias("pair")).agg(F.sum("n_docs").alias("total")), "pair-totals")

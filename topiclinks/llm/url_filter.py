@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,31 +49,42 @@ def host_links(pages: DataFrame, host: str = "host", html: str = "html") -> Data
     return links.unionAll(both).where("src <> dst and src <> '' and dst <> ''").distinct()
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.7, tolerance: float = 0.01, rounds: int = 50) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.7, tolerance: float = 0.01, limit: float = 1.0) -> DataFrame:
     """Two personalised PageRanks over the hosts: ``host``, ``trust``, ``distrust``, each summing to 1 (0 without seeds).
 
     ``seeds`` has ``host``, ``trusted`` and ``blocked``, weights of any scale. Trust starts at trusted hosts and follows the links.
     Distrust starts at blocked hosts and goes against them: who links to a bad host is suspect. In each
     round, what arrived in the last one is damped and passed on, with one join and one aggregation over the edges. A host's
-    rank is all that ever reached it. Rounds end when less than ``tolerance`` of the start is still on its way.
+    rank is all that ever reached it. Rounds end when no new host is reached, and what is still on its way is under ``tolerance`` and too little to change for any host
+    whether its distrust is above ``limit`` times its trust, or too little for double precision.
     """
     ways = edges.select(F.lit("trust").alias("kind"), F.col("src").alias("from"), F.col("dst").alias("to")).unionAll(
         edges.select(F.lit("distrust"), F.col("dst"), F.col("src")))
     out = ways.groupBy("kind", "from").agg(F.count("*").alias("ways"))
-    ways = stored(ways.join(out, ["kind", "from"]), "host-links")
+    ways = stored(ways.join(stored(out, "link-counts"), ["kind", "from"]), "host-links")
     starts = seeds.select(F.lit("trust").alias("kind"), "host", F.col("trusted").cast("double").alias("w")).unionAll(
         seeds.select(F.lit("distrust"), "host", F.col("blocked").cast("double"))).where("w > 0")
     sums = starts.groupBy("kind").agg(F.sum("w").alias("total"))  # two rows at most
-    wave = stored(starts.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("w") / F.col("total")).alias("rank")), "ranks")
-    waves = [wave]
-    for _ in range(rounds):
-        wave = stored(wave.join(ways, (wave["kind"] == ways["kind"]) & (wave["host"] == ways["from"])).select(
-            ways["kind"], F.col("to").alias("host"), (damping * F.col("rank") / F.col("ways")).alias("got")).groupBy("kind", "host").agg(
-                F.sum("got").alias("rank")), "ranks")
-        waves.append(wave)
-        if (wave.agg(F.sum("rank")).first()[0] or 0.0) < tolerance:
+    start = (F.col("w") / F.col("total")).alias("rank")
+    ranks, reached = stored(starts.join(F.broadcast(sums), "kind").select("kind", "host", start, start.alias("wave")), "ranks"), 0
+    while True:
+        before, (reached, left) = reached, ranks.agg(F.count("*"), F.coalesce(F.sum("wave"), F.lit(0.0))).first()
+        if reached == before and left < tolerance and (left < 1e-15 or not _undecided(ranks, left * damping / (1 - damping), limit)):
             break
-    ranks = stored(functools.reduce(DataFrame.unionAll, waves).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks")
+        got = damping * F.col("wave") / F.col("ways")
+        passed = ranks.where("wave > 0").join(ways, (ranks["kind"] == ways["kind"]) & (ranks["host"] == ways["from"])).select(
+            ways["kind"], F.col("to").alias("host"), got.alias("rank"), got.alias("wave"))
+        ranks = stored(passed.unionAll(ranks.select("kind", "host", "rank", F.lit(0.0))).groupBy("kind", "host").agg(
+            F.sum("rank").alias("rank"), F.sum("wave").alias("wave")), "ranks")
+    return _by_host(ranks)
+
+
+def _undecided(ranks: DataFrame, coming: float, limit: float) -> bool:
+    """Whether a host's trust and distrust are so close that ``coming``, which may reach it yet, could turn the comparison."""
+    return not _by_host(ranks).where(F.abs(F.col("distrust") - limit * F.col("trust")) <= 2 * (1 + limit) * coming).isEmpty()
+
+
+def _by_host(ranks: DataFrame) -> DataFrame:
     sums = ranks.groupBy("kind").agg(F.sum("rank").alias("total"))
     ranks = ranks.join(F.broadcast(sums), "kind").withColumn("rank", F.col("rank") / F.col("total"))
     part = {kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")}
@@ -96,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], limit: float
     seeds = judged.groupBy("host").agg(F.count(F.when(F.col("match.verdict") == "allow", 1)).alias("trusted"),
                                        F.count(F.when(F.col("match.verdict") == "block", 1)).alias("blocked")).where("host <> ''")
     edges = host_links(pages.select(url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")))
-    ranks = stored(spread_trust(edges, seeds), "host-trust").withColumnRenamed("host", "_host")
+    ranks = stored(spread_trust(edges, seeds, limit=limit), "host-trust").withColumnRenamed("host", "_host")
     known = judged.join(ranks, F.col("host") == F.col("_host"), "left")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     return known.select(F.col("id").alias(id_col), "host", "path", F.col("match.rule").alias("rule"),
