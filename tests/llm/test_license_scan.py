@@ -3,8 +3,8 @@ from __future__ import annotations
 import itertools
 import re
 
-from topiclinks.llm.license_rules import NAMES, signature_rules, table
-from topiclinks.llm.license_scan import NOTICE, scan_licenses
+from topiclinks.llm.license_rules import NAMES, TEXTS, signature_rules, table
+from topiclinks.llm.license_scan import NOTICE, detections, scan_licenses, surviving
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # Notices made up for the test.
@@ -75,7 +75,7 @@ def spellings(pattern: str) -> list[str]:
 
 
 def test_every_spelling_holds_its_rules_word():
-    for label, keyword, pattern in table(NAMES):
+    for label, keyword, pattern in table(NAMES) + table(TEXTS.replace("...", "somebody")):
         for name in spellings(pattern):
             assert re.fullmatch(pattern, name)
             assert keyword in name.split(), (label, name)
@@ -97,6 +97,45 @@ def test_notices_with_other_characters_between_words(spark):
     assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == notices
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+"""
+BSD_TEXT = """// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions are met:
+// 1. Redistributions of source code must retain the above copyright notice.
+// 2. Redistributions in binary form must reproduce the above copyright notice in the
+// documentation and/or other materials provided with the distribution.
+"""
+
+
+def test_texts_that_do_not_name_their_license(spark):
+    # Excerpts of licences, with a made-up owner.
+    texts = {
+        MIT_TEXT: "mit",
+        BSD_TEXT + "// THIS SOFTWARE IS PROVIDED BY THE AUTHOR": "bsd,bsd-2-clause",
+        BSD_TEXT + """// 3. Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products
+// derived from this software without specific prior written permission.""": "bsd,bsd-3-clause",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.""": "isc",
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:""": "zlib",
+        """# Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+# "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""": "apache-2.0",
+        "We gave permission to use the software, free of charge, to every person.": "",
+    }
+    docs = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == texts
+
+
+def test_names_inside_a_text_are_suppressed(spark):
+    header = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation, either version 3 of the License."""
+    docs = spark.createDataFrame([(f" {' '.join(re.findall('[a-z0-9]+', header.lower()))} ", 1)], "words string, row long")
+    kept = surviving(detections(docs)).where("not phrase").collect()
+    assert [(r.label, r.priority) for r in kept] == [("gpl-3.0", 4)]
+
+
 def test_odd_documents(documents, no_documents):
     assert scan_licenses(documents).count() == documents.count()
     assert scan_licenses(no_documents).count() == 0

@@ -1,4 +1,4 @@
-"""The licences that the scan knows, and the phrases that announce them.
+"""The licences that the scan knows: their names, the phrases that announce them, and typical sentences of their texts.
 
 Texts are compared as lower-case words joined by single spaces, so "Version 2.0" reads ``version 2 0``.
 """
@@ -28,14 +28,10 @@ gpl-2.0 | gpl | (?:gnu )?gpl (?:version ?|v ?)?2(?: 0)?
 gpl-2.0 | gpl2 | (?:gnu )?gpl2(?: 0)?
 gpl-2.0 | gplv2 | (?:gnu )?gplv2(?: 0)?
 gpl-2.0 | gplv | (?:gnu )?gplv 2(?: 0)?
-gpl-2.0 | gplversion | (?:gnu )?gplversion 2(?: 0)?
-gpl-2.0 | gplversion2 | (?:gnu )?gplversion2(?: 0)?
 gpl-3.0 | gpl | (?:gnu )?gpl (?:version ?|v ?)?3(?: 0)?
 gpl-3.0 | gpl3 | (?:gnu )?gpl3(?: 0)?
 gpl-3.0 | gplv3 | (?:gnu )?gplv3(?: 0)?
 gpl-3.0 | gplv | (?:gnu )?gplv 3(?: 0)?
-gpl-3.0 | gplversion | (?:gnu )?gplversion 3(?: 0)?
-gpl-3.0 | gplversion3 | (?:gnu )?gplversion3(?: 0)?
 lgpl-2.0 | library | (?:gnu )?library general public licen[sc]e(?: version 2(?: 0)?)?
 lgpl-2.1 | lesser | (?:gnu )?lesser general public licen[sc]e (?:version |v)?2 1
 lgpl-3.0 | lesser | (?:gnu )?lesser general public licen[sc]e (?:version |v)?3(?: 0)?
@@ -44,21 +40,15 @@ lgpl-2.1 | lgpl | (?:gnu )?lgpl (?:version ?|v ?)?2 1
 lgpl-2.1 | lgpl2 | (?:gnu )?lgpl2 1
 lgpl-2.1 | lgplv2 | (?:gnu )?lgplv2 1
 lgpl-2.1 | lgplv | (?:gnu )?lgplv 2 1
-lgpl-2.1 | lgplversion | (?:gnu )?lgplversion 2 1
-lgpl-2.1 | lgplversion2 | (?:gnu )?lgplversion2 1
 lgpl-3.0 | lgpl | (?:gnu )?lgpl (?:version ?|v ?)?3(?: 0)?
 lgpl-3.0 | lgpl3 | (?:gnu )?lgpl3(?: 0)?
 lgpl-3.0 | lgplv3 | (?:gnu )?lgplv3(?: 0)?
 lgpl-3.0 | lgplv | (?:gnu )?lgplv 3(?: 0)?
-lgpl-3.0 | lgplversion | (?:gnu )?lgplversion 3(?: 0)?
-lgpl-3.0 | lgplversion3 | (?:gnu )?lgplversion3(?: 0)?
 agpl-3.0 | affero | (?:gnu )?affero general public licen[sc]e(?: (?:version |v)?3(?: 0)?)?
 agpl-3.0 | agpl | (?:gnu )?agpl (?:version ?|v ?)?3(?: 0)?
 agpl-3.0 | agpl3 | (?:gnu )?agpl3(?: 0)?
 agpl-3.0 | agplv3 | (?:gnu )?agplv3(?: 0)?
 agpl-3.0 | agplv | (?:gnu )?agplv 3(?: 0)?
-agpl-3.0 | agplversion | (?:gnu )?agplversion 3(?: 0)?
-agpl-3.0 | agplversion3 | (?:gnu )?agplversion3(?: 0)?
 gfdl | documentation | (?:gnu )?free documentation licen[sc]e(?: version 1 [123])?
 mpl-1.0 | mozilla | mozilla public licen[sc]e (?:version |v)?1 0
 mpl-1.1 | mozilla | mozilla public licen[sc]e (?:version |v)?1 1
@@ -133,6 +123,61 @@ ANNOUNCEMENTS = r"""
 1 | 0.8 | NAME
 """
 
+# label | word that every spelling in the row holds | sentence that stands in the licence itself or in its file header; "..." is up to 15 words
+TEXTS = r"""
+mit | hereby | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: the software)? to deal in the software without restriction
+mit | substantial | the above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies or substantial portions of the software
+mit-0 | furnished | to permit persons to whom the software is furnished to do so the software is provided as is
+x11 | consortium | the name of the x consortium shall not be used in advertising or otherwise to promote the sale
+json | evil | the software shall be used for good not evil
+ncsa | hereby | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: the software)? to deal with the software without restriction
+bsl-1.0 | hereby | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+bsl-1.0 | boost | distributed under the boost software license version 1 0 see accompanying file license 1 0 txt
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+bsd-2-clause | materials | in the documentation and or other materials provided with the distribution this software is provided by
+bsd-3-clause | endorse | neither the name ... may be used to endorse or promote products derived from this software without specific prior written permission
+bsd-3-clause | endorse | the names? of ... may not be used to endorse or promote products derived from this software without specific prior written permission
+bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+isc | hereby | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies
+0bsd | hereby | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided as is
+hpnd | hereby | permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted
+hpnd | hereby | permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted without fee
+postgresql | agreement | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+zlib | alter | permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions
+zlib | misrepresented | the origin of this software must not be misrepresented you must not claim that you wrote the original software
+apache-2.0 | apache | licensed under the apache license version 2 0 the license you may not use (?:this|these) files? except in compliance with the license
+apache-2.0 | contributor | licensed to the apache software foundation asf under one or more contributor license agreements
+apache-2.0 | basis | software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied
+apache-2.0 | contributor | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+apache-1.1 | apache | this product includes software developed by the apache software foundation
+gpl-2.0 | general | is free software you can redistribute it and or modify it under the terms of the gnu general public license(?: version 2)? as published by the free software foundation(?: either)? version 2
+gpl-3.0 | general | is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation(?: either)? version 3
+gpl-2.0 | freedom | the licenses for most software are designed to take away your freedom to share and change it
+gpl-3.0 | copyleft | the gnu general public license is a free copyleft license for software and other kinds of works
+lgpl-2.1 | lesser | is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation(?: either)? version 2 1
+lgpl-3.0 | lesser | is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation(?: either)? version 3
+lgpl-2.1 | lesser | this is the first released version of the lesser gpl
+lgpl-3.0 | lesser | this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license
+agpl-3.0 | affero | is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation(?: either)? version 3
+agpl-3.0 | affero | the gnu affero general public license is a free copyleft license for software and other kinds of works
+gfdl | documentation | permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
+mpl-2.0 | mozilla | this source code form is subject to the terms of the mozilla public license v 2 0
+mpl-1.1 | mozilla | the contents of this file are subject to the mozilla public license version 1 1
+epl-1.0 | eclipse | the accompanying materials are made available under the terms of the eclipse public license v ?1 0
+epl-2.0 | eclipse | the accompanying materials are made available under the terms of the eclipse public license(?: v ?)?(?: version)? ?2 0
+cddl-1.0 | development | the contents of this file are subject to the terms of the common development and distribution license
+openssl | openssl | this product includes software developed by the openssl project for use in the openssl toolkit
+python-2.0 | psf | psf is making python(?: [23] [0-9])? available to licensee on an as is basis
+artistic-1.0 | semblance | the copyright holder maintains some semblance of artistic control over the development of the package
+ofl-1.1 | font | this font software is licensed under the sil open font license version 1 1
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+wtfpl | verbatim | everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed
+beerware | stuff | as long as you retain this notice you can do whatever you want with this stuff
+cc0-1.0 | waived | has waived all copyright and related or neighboring rights to
+cc0-1.0 | deed | the person who associated a work with this deed has dedicated the work to the public domain
+ms-pl | accompanying | this license governs use of the accompanying software if you use the software you accept this license
+"""
+
 # label | word that must occur | phrase; found in every text, whatever else covers it
 PHRASES = """
 mit | mit | mit license
@@ -149,4 +194,5 @@ def signature_rules() -> list[tuple[str, str, int, float, bool, str]]:
     """All rules: label, keyword, priority, confidence, whether it is a plain phrase, and the regular expression."""
     named = [(label, keyword, int(priority), float(confidence), False, f"(?<= )(?:{form.replace('NAME', f'(?:{name})')})(?= )")
              for label, keyword, name in table(NAMES) for priority, confidence, form in table(ANNOUNCEMENTS)]
-    return named + [(label, keyword, 0, 0.7, True, f"(?<= ){phrase}(?= )") for label, keyword, phrase in table(PHRASES)]
+    texts = [(label, keyword, 4, 0.9, False, f"(?<= ){sentence.replace('...', '[^ ]+(?: [^ ]+){0,14}?')}(?= )") for label, keyword, sentence in table(TEXTS)]
+    return named + texts + [(label, keyword, 0, 0.7, True, f"(?<= ){phrase}(?= )") for label, keyword, phrase in table(PHRASES)]

@@ -14,7 +14,9 @@ ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Every rule's text holds one of these, with anything but words between the words; other documents need no closer look.
 NOTICE = "(?i)" + ("licen[sc]e|spdx|gpl|wtfpl|cc0|cc by|creative commons|public domain|terms as perl|rights reserved|"
-                   "mit no attribution|apache|bsd").replace(" ", BETWEEN)
+                   "mit no attribution|apache|bsd|permission (?:is|notice|to use)|is free software|good not evil|redistribution and use|prior written permission|"
+                   "provided with the distribution|the software is furnished|advertising|must not be misrepresented|openssl|making python|artistic control|"
+                   "retain this notice|neighboring rights|this deed").replace(" ", BETWEEN)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
