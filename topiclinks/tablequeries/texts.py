@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topiclinks.operators import links, suggestions, text, topics
+from topiclinks.operators import anchors, categories, graph, linked_texts, links, suggestions, text, topics
 from topiclinks.session import new_work_dir, read_table, store_table
 
 
@@ -77,9 +77,9 @@ def segment_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suggest_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every article, the ten articles closest to it in text that it does not link to yet."""
-    graph = links.LinkGraph(read_table(spark, tables_dir, "page"), read_table(spark, tables_dir, "pagelinks"))
+    g = links.LinkGraph(read_table(spark, tables_dir, "page"), read_table(spark, tables_dir, "pagelinks"))
     vectors = topics.tfidf_vectors(*pruned_vocabulary(spark, tables_dir))
-    return suggestions.suggest_links(vectors.join(graph.article_ids.distinct(), "page_id", "left_semi"), graph.edges)
+    return suggestions.suggest_links(vectors.join(g.article_ids.distinct(), "page_id", "left_semi"), g.edges)
 
 
 def describe_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +87,20 @@ def describe_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept, vocab, n_docs = pruned_vocabulary(spark, tables_dir)
     labels = read_table(spark, tables_dir, "cluster_labels").join(kept.select("page_id"), "page_id", "left_semi")
     return topics.describe_clusters(labels, topics.vector_entries(topics.tfidf_vectors(kept, vocab, n_docs)), vocab)
+
+
+def anchor_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wordings under which articles link to each article, and how often each wording means it."""
+    return anchors.anchor_dictionary(_articles(spark, tables_dir))
+
+
+def category_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well every stored clustering keeps the articles of a category together."""
+    return categories.category_agreement(read_table(spark, tables_dir, "cluster_labels"), categories.category_members(_articles(spark, tables_dir)))
+
+
+def link_text_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every indexed article, how close in text the articles it links to are, and all others."""
+    kept, vocab, n_docs = pruned_vocabulary(spark, tables_dir)
+    edges = links.link_graph(read_table(spark, tables_dir, "page"), read_table(spark, tables_dir, "pagelinks"))
+    return linked_texts.link_text_similarity(topics.tfidf_vectors(kept, vocab, n_docs), graph.induced_subgraph(edges, kept.select("page_id")))
