@@ -21,7 +21,8 @@ def number_rows(df: DataFrame, key: str, name: str = "doc_no", start: int = 0, r
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / ranges for i in range(1, ranges)]
     bounds = df.approxQuantile(key, probs, 1.0 / (10 * ranges)) if probs else []
-    splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+    # An empty table has no quantiles, but ``Bucketizer`` needs a bound.
+    splits = [float("-inf")] + sorted({float(b) for b in bounds} or {0.0}) + [float("inf")]
     keyed = df.withColumn("_k", F.col(key).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_k", outputCol="_range").transform(keyed).drop("_k")
     sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))

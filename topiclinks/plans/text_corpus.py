@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import functools
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from topiclinks.operators import text, topics
 from topiclinks.sources.corpus_files import write_article_index, write_matrix_market, write_vocabulary
@@ -51,8 +52,14 @@ class Corpus:
 def build(articles: DataFrame, out_dir: str, min_df: int = 20, max_df: float = 0.1, size: int = 100000,
           min_tokens: int = 50) -> Corpus:
     """Clean the articles and choose the vocabulary, each as a stage under ``out_dir/stages``."""
-    spark, stages = articles.sparkSession, f"{out_dir}/stages"
-    kept = materialize(spark, f"{stages}/kept", lambda: text.kept_articles(articles, min_tokens))
+    return build_from_tokens(articles.sparkSession, lambda: text.kept_articles(articles, min_tokens), out_dir, min_df, max_df, size)
+
+
+def build_from_tokens(spark: SparkSession, kept_articles: Callable[[], DataFrame], out_dir: str, min_df: int = 20, max_df: float = 0.1,
+                      size: int = 100000) -> Corpus:
+    """``build`` for articles that are cleaned elsewhere: ``kept_articles`` is called unless its stage is complete."""
+    stages = f"{out_dir}/stages"
+    kept = materialize(spark, f"{stages}/kept", kept_articles)
     n_docs = kept.count()
     vocab = materialize(spark, f"{stages}/vocabulary", lambda: text.prune_vocabulary(
         text.build_vocabulary(kept), n_docs, min_df, max_df, size))
@@ -68,10 +75,16 @@ def vectorize(articles: DataFrame, out_dir: str, min_df: int = 20, max_df: float
     """Build and write the corpus; raises ``EmptyVocabularyError`` when pruning leaves no term."""
     corpus = build(articles, out_dir, min_df, max_df, size)
     text.require_terms(corpus.vocab)
-    spark = articles.sparkSession
+    write_corpus(corpus, out_dir)
+    return corpus
+
+
+def write_corpus(corpus: Corpus, out_dir: str) -> None:
+    """Write the vocabulary, both corpora and their metadata, unless ``out_dir`` has them."""
+    spark = corpus.kept.sparkSession
     if is_complete(spark, out_dir):
         log.info("corpus files in %s are complete; not written again", out_dir)
-        return corpus
+        return
     target = new_attempt(out_dir)
     n_terms = corpus.vocab.count()
     write_vocabulary(corpus.vocab, corpus.n_docs, f"{target}/wordids")
@@ -81,7 +94,6 @@ def vectorize(articles: DataFrame, out_dir: str, min_df: int = 20, max_df: float
     corpus.index.write.parquet(f"{target}/docs_metadata")
     mark_complete(spark, target)
     log.info("corpus: %d documents, %d terms, files in %s", corpus.n_docs, n_terms, target)
-    return corpus
 
 
 def export_index(articles: DataFrame, out_dir: str, min_df: int = 20, max_df: float = 0.1,
