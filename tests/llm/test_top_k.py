@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
+
 from topiclinks.llm import top_k
 
 
@@ -24,3 +27,13 @@ def test_matches_brute_force(spark, monkeypatch):
 def test_empty(spark):
     none = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert top_k.top_matches(none, none).count() == 0
+
+
+@pytest.mark.parametrize("largest", [3, 1 << 29])  # many equal scores; scores too large for exact floating-point numbers
+def test_block_of_queries_matches_brute_force(largest, monkeypatch):
+    monkeypatch.setattr(top_k, "TOGETHER", 8)
+    draw = np.random.default_rng(5)
+    vectors, ids = draw.integers(-largest, largest + 1, (400, 3)), draw.permutation(400)
+    at, found, scores = top_k.best_matches(vectors, ids, vectors[:20], ids[:20], 5)
+    want = [(q, i, -s) for q in range(20) for s, i in sorted((-int(v @ vectors[q]), int(i)) for v, i in zip(vectors, ids) if i != ids[q])[:5]]
+    assert sorted(zip(at.tolist(), found.tolist(), scores.tolist())) == sorted(want)

@@ -11,37 +11,50 @@ from pyspark.sql import functions as F
 
 from topiclinks.llm.storage import stored
 
-CANDIDATES, QUERIES = 8192, 256
+CANDIDATES, QUERIES = 8192, 8192
+# Queries that are scored together, and the most tasks that share the pairs of blocks.
+TOGETHER, TASKS = 512, 4096
 
 
-def best_matches(vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` highest inner products with ``query``, the smaller id first among equals.
+def best_matches(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the queries, ids and scores of the ``k`` highest inner products with each query, the smaller id first among equals.
 
-    ``order`` lists the rows by each dimension's value. The lists are read from the end that helps the query, some entries
-    at a time, and every row met is scored in full. No row still unseen can score more than the values last
-    read would together, so the search ends when the kth score is above that bound.
+    Each dimension lists the rows by value. The lists are read from both ends, some entries at a time, and every row met is scored in full,
+    for many queries at once. The values last read bound the score of all rows still unseen, so a query is done when its kth score is above its bound.
     """
-    used = np.flatnonzero(query)
-    lists = np.where(query[used] > 0, order[::-1, used], order[:, used]) if len(used) else np.arange(len(ids))[:, None]
-    seen = ids == own
-    found, scores, depth, step = np.empty(0, np.int64), np.empty(0, np.int64), 0, 32
-    while depth < len(ids):
-        stop = min(depth + step, len(ids))
-        fresh = np.zeros(len(ids), bool)
-        fresh[lists[depth:stop]] = True
-        new = np.flatnonzero(fresh & ~seen)
-        seen |= fresh
-        found, scores = np.concatenate([found, new]), np.concatenate([scores, vectors[new] @ query])
-        if len(found) > k:
-            good = scores >= np.partition(scores, -k)[-k]
-            found, scores = found[good], scores[good]
-            best = np.lexsort((ids[found], -scores))[:k]
-            found, scores = found[best], scores[best]
-        if len(found) == k and len(used) and scores.min() > vectors[lists[stop - 1], used] @ query[used]:
-            break
-        depth, step = stop, step * 4
-    best = np.lexsort((ids[found], -scores))
-    return ids[found[best]], scores[best]
+    n, order = len(ids), np.argsort(ids, kind="stable")
+    ids, vectors = ids[order], vectors[order]
+    # One more dimension makes scores unique: the products count n times, and the smaller id adds more, but less than n.
+    highest = np.abs(vectors.astype(float)).max(axis=0) @ np.abs(queries.astype(float)).max(axis=0)
+    exact = np.float64 if (highest + 1) * n < 2**53 else object
+    vectors = np.column_stack([vectors.astype(exact) * n, np.arange(n)[::-1].astype(exact)])
+    queries = np.column_stack([queries.astype(exact), np.ones(len(queries), exact)])
+    lists = np.argsort(vectors, axis=0, kind="stable")
+    place = np.empty_like(lists)
+    np.put_along_axis(place, lists, np.arange(n)[:, None], axis=0)
+    depth = np.minimum(place, n - 1 - place).min(axis=1)
+    met = np.argsort(depth, kind="stable")
+
+    found = []
+    for first in range(0, len(queries), TOGETHER):
+        due = np.arange(first, min(first + TOGETHER, len(queries)))
+        best, start, read = np.full((len(due), k), -np.inf, exact), 0, 32
+        while len(due):
+            stop = np.searchsorted(depth[met], read)
+            rows = met[start:stop]
+            scores = queries[due] @ vectors[rows].T
+            same = np.flatnonzero(np.isin(ids[rows], own[due]))
+            scores[:, same] = np.where(own[due][:, None] == ids[rows[same]], -np.inf, scores[:, same])
+            best = np.partition(np.concatenate([best, scores], axis=1), -k, axis=1)[:, -k:]
+            done = np.full(len(due), stop == n)
+            if stop < n:
+                low, high = (vectors[lists[i], np.arange(vectors.shape[1])] for i in (read, n - 1 - read))
+                done = best.min(axis=1) > np.maximum(queries[due] * low, queries[due] * high).sum(axis=1)
+            at, column = np.nonzero(done[:, None] & (best > -np.inf))
+            score = best[at, column].astype(np.int64 if exact is np.float64 else object)
+            found.append((due[at], ids[n - 1 - (score % n).astype(np.int64)], (score // n).astype(np.int64)))
+            due, best, start, read = due[~done], best[~done], stop, read * 4
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -60,7 +73,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
         return whole.groupBy(F.size("vector").alias(f"{name}_length"), block.alias(name)).agg(
             F.collect_list("vec_id").alias(f"{name}_ids"), F.flatten(F.collect_list("vector")).alias(f"{name}_values")), n
 
-    rows, _ = blocks(vectors, CANDIDATES, "vectors")
+    rows, n_rows = blocks(vectors, CANDIDATES, "vectors")
     asked, n = blocks(queries, QUERIES, "queries")
     met = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).join(
         asked, (F.col("with") == F.col("queries")) & (F.col("vectors_length") == F.col("queries_length")))
@@ -70,13 +83,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
             for row in range(batch.num_rows):
                 ids, values, query_ids, query_values = (batch.column(c)[row].values.to_numpy() for c in (
                     "vectors_ids", "vectors_values", "queries_ids", "queries_values"))
-                table, asks = values.reshape(len(ids), -1), query_values.reshape(len(query_ids), -1)
-                order = np.argsort(table, axis=0, kind="stable")
-                found = [best_matches(table, ids, order, ask, own, k) for own, ask in zip(query_ids, asks)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, [len(f[0]) for f in found])), pa.array(np.concatenate([f[0] for f in found])),
-                     pa.array(np.concatenate([f[1] for f in found]))], names=["query_id", "vec_id", "score"])
-
-    best = met.select("vectors_ids", "vectors_values", "queries_ids", "queries_values").mapInArrow(search, "query_id long, vec_id long, score long")
+                at, found, scores = best_matches(values.reshape(len(ids), -1), ids, query_values.reshape(len(query_ids), -1), query_ids, k)
+                yield pa.RecordBatch.from_arrays([pa.array(query_ids[at]), pa.array(found), pa.array(scores)], names=["query_id", "vec_id", "score"])
+
+    # The work of a pair of blocks is much larger than its bytes, by which Spark would merge tasks.
+    dealt = met.select("vectors_ids", "vectors_values", "queries_ids", "queries_values").repartition(min(n_rows * n, TASKS))
+    best = dealt.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
