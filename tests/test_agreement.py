@@ -153,3 +153,25 @@ def test_emi_chunks_sum_to_the_unchunked_value(spark):
     whole = agreement.expected_mutual_information(a, b, tot, agreement.KEYS).first().emi
     small = agreement.expected_mutual_information(a, b, tot, agreement.KEYS, chunk=3).first().emi
     assert small == pytest.approx(whole, abs=1e-12)
+
+
+def _emi_of_sizes(spark, a, b):
+    """Expected mutual information from the sizes of both sides' clusters."""
+    sides = [spark.createDataFrame([("t", size) for size in sizes], f"run string, {name} long") for name, sizes in (("a", a), ("b", b))]
+    return agreement.expected_mutual_information(*sides, spark.createDataFrame([("t", sum(a))], "run string, total long"), ["run"]).first().emi
+
+
+def test_emi_of_large_clusters_equals_the_whole_sum(spark):
+    a, b, n = (12_000, 8_000), (5_000, 14_990, 10), 20_000
+
+    def ln_choose(x, y):
+        return math.lgamma(x + 1) - math.lgamma(y + 1) - math.lgamma(x - y + 1)
+
+    want = math.fsum(m / n * math.log(n * m / (x * y)) * math.exp(ln_choose(x, m) + ln_choose(n - x, y - m) - ln_choose(n, y))
+                     for x in a for y in b for m in range(max(1, x + y - n), min(x, y) + 1))
+    assert _emi_of_sizes(spark, a, b) == pytest.approx(want, abs=1e-11)
+
+
+def test_emi_does_not_visit_every_size_of_an_overlap(spark):
+    # All overlaps of such clusters, 10 billion for each pair, could not be summed here.
+    assert _emi_of_sizes(spark, (10**10, 10**10), (10**10, 10**10)) == pytest.approx(0, abs=1e-4)
