@@ -190,6 +190,15 @@ def test_each_pass_uses_every_document_once(spark):
         assert topics.fit_topics(vectors, 60, k=3, passes=passes, batch_size=batch_size).docs_used == 60 * passes
 
 
+def test_topic_weights_reach_the_driver_once(spark, monkeypatch):
+    kept = _planted_corpus(spark)
+    vectors = topics.tfidf_vectors(kept, text.prune_vocabulary(text.build_vocabulary(kept), 60, min_df=1, max_df=1.0, size=100), 60)
+    collected, whole = [], type(vectors).toArrow
+    monkeypatch.setattr(type(vectors), "toArrow", lambda df: collected.append(df.columns) or whole(df))
+    topics.fit_topics(vectors, 60, k=3, batch_size=20)
+    assert len(collected) == 1
+
+
 def test_topics_recover_planted_groups(spark):
     """Documents are made of words of one of three groups, so each group must become one topic."""
     kept = _planted_corpus(spark)
