@@ -6,8 +6,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from topiclinks.operators import suggestions
 from topiclinks.tablequeries import linkgraph, texts
 
 
@@ -59,3 +62,22 @@ def test_link_suggestions_find_nearly_all_of_the_best(spark, sf001):
         found += sum(similarity >= best[-1] - 1e-9 for similarity, _ in mine.values())
     assert wanted and found >= 0.9 * wanted
     print(f"{found / wanted:.4f} of {wanted} best suggestions found")
+
+
+def test_link_suggestions_are_the_best_of_all_groups(spark):
+    """Articles of few different texts, so that many are equally close, dealt into several groups; most lack some links."""
+    texts_ = [{0: 0.6, 1: 0.8}, {1: 1.0}, {0: 1.0}, {2: 1.0}, {}]
+    vectors = spark.createDataFrame([(page, Vectors.sparse(3, texts_[page % 5])) for page in range(60)], StructType().add("page_id", "long").add("features", VectorUDT()))
+    edges = {(page, page + step) for page in range(0, 50, 3) for step in (1, 5, 6)} | {(1, 1000)}
+    got = suggestions.suggest_links(vectors, spark.createDataFrame(sorted(edges), "src long, dst long"), top=4, group_size=7).collect()
+
+    expected = set()
+    for page in range(60):
+        near = {other: sum(w * texts_[other % 5].get(term, 0) for term, w in texts_[page % 5].items()) for other in range(60)}
+        best = sorted((-s, other) for other, s in near.items() if s > 0 and other != page and (page, other) not in edges)[:4]
+        expected |= {(page, rank, other, round(-s, 9)) for rank, (s, other) in enumerate(best, 1)}
+    assert {(r.page_id, r["rank"], r.suggestion, round(r.similarity, 9)) for r in got} == expected and len(got) == len(expected)
+    # What a task passes on is bounded by the articles, not by the pairs.
+    batch = vectors.select("page_id", F.unwrap_udt("features")["indices"].alias("terms"), F.unwrap_udt("features")["values"].alias("weights"), F.lit(None).cast("long").alias("linked"))
+    both = batch.withColumn("candidate", F.lit(False)).union(batch.withColumn("candidate", F.lit(True))).toArrow()
+    assert sum(b.num_rows for b in suggestions.closest(iter(both.to_batches()), 2)) <= 2 * 60
