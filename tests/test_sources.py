@@ -224,3 +224,27 @@ def test_record_after_a_truncated_one_is_read(spark, tmp_path):
     assert scan.truncated.count() == 1
     stored, skipped = xml_dump.store(scan, str(tmp_path / "stored"))
     assert skipped == 1 and sorted(r.page_id for r in stored.collect()) == [1, 3]
+
+
+def test_article_records_are_parsed_once(spark, tmp_path):
+    """Conditions on the fields of a record must not parse it again."""
+    record = ("<page><title>A</title><ns>0</ns><id>1</id><revision><id>2</id><timestamp>2026-01-01T00:00:00Z</timestamp><text>made up</text></revision></page>")
+    (tmp_path / "dump.xml").write_text(f"<mediawiki>{record}</mediawiki>")
+    rows = xml_dump.read_article_dump(spark, str(tmp_path / "dump.xml")).rows.where("ns = 0 and text is not null and redirect_title is null")
+    assert [(r.page_id, r.text) for r in rows.collect()] == [(1, "made up")]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_xml(") == 1
+
+
+def test_matrix_entries_are_computed_once(spark, tmp_path):
+    """Counting and sorting the entries read them from a store."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    matrix = spark.createDataFrame([(i, i % 3, 0.5) for i in range(20)], "doc_no long, term_id int, weight double").mapInArrow(look, "doc_no long, term_id int, weight double")
+    corpus_files.write_matrix_market(matrix, 20, 3, str(tmp_path / "matrix"))
+    entries, size = corpus_files.read_matrix_market(spark, str(tmp_path / "matrix"))
+    assert size == (20, 3, 20) and entries.count() == 20 and seen.value == 20
