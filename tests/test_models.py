@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from topiclinks.operators import clustering, online_lda, text, topics, topicvectors
+from topiclinks.operators import clustering, edge_cells, online_lda, text, topics, topicvectors
+from topiclinks.operators.edge_cells import EdgeCells
 from topiclinks.operators.pagerank import pagerank
 from topiclinks.operators.topicvectors import assemble_features
 from topiclinks.operators.vertex_values import StoredEdges
@@ -73,6 +74,20 @@ def test_iterations_move_no_edges(spark):
             assert "Exchange" not in scan and "Sort" not in scan
 
 
+def test_cells_exchange_values_and_no_edges(spark):
+    """Vertices are spread over several pieces, of which the last are shorter. Values are summed as along single edges, and vertex 70 has none."""
+    rows = [(1, b, 1.0) for b in range(2, 60)] + [(b, b + 1, 2.0) for b in range(2, 59)]
+    vertices = spark.createDataFrame([(b, float(b)) for b in [*range(1, 60), 70]], "id long, x double")
+    want = {i: float(sum(w * (a if b == i else b) for a, b, w in rows if i in (a, b))) for i in [*range(1, 60), 70]}
+    with EdgeCells(vertices, spark.createDataFrame(rows, "source long, target long, weight double"), both_ways=True, size=7) as cells:
+        assert cells.pieces == 9 and cells.vertices.count() == 9
+        after = cells.pass_on(cells.vertices)
+        assert {r.id: r.received for r in edge_cells.rows(after, "id", "received").collect()} == want
+        plan = after._jdf.queryExecution().executedPlan().toString()
+        edge_side = plan[:plan.index(cells.table)].rsplit("ShuffledHashJoin", 1)[1]
+        assert "Exchange" not in edge_side and "Sort" not in edge_side
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_pagerank_matches_dense_solution(spark, seed):
     rng = np.random.default_rng(seed)

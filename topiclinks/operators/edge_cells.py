@@ -1,0 +1,121 @@
+"""Iterations over a graph that move vertex values, not edges.
+
+Vertices are numbered and kept in pieces, rows with arrays of some thousand vertices each. The edges are stored once, in a square grid of cells:
+a cell holds the edges from a share of the pieces to a share of the pieces. Each iteration sends every piece to a row of cells, and every cell
+sends one sum for each vertex it leads to. So the values moved are a fixed multiple of the vertices, however many edges there are.
+"""
+
+from __future__ import annotations
+
+import functools
+import math
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from topiclinks.operators.ordinals import number_rows
+from topiclinks.session import new_work_dir, store_table
+
+PIECE = 8192
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges sorted by cell and piece to a row for each piece of a batch, with its edges as bytes."""
+    for batch in batches:
+        cell, share, piece, source, target, weight = (c.to_numpy() for c in batch.columns)
+        first = np.flatnonzero(np.r_[True, (np.diff(cell) != 0) | (np.diff(share) != 0) | (np.diff(piece) != 0)][:len(cell)])
+        packed = [pa.array([part.tobytes() for part in np.split(column, first[1:])][:len(first)], pa.binary()) for column in (source, target, weight)]
+        yield pa.RecordBatch.from_arrays([pa.array(c[first]) for c in (cell, share, piece)] + packed, names=["cell", "share", "piece", "source", "target", "weight"])
+
+
+def _carry(batches: Iterator[pa.RecordBatch], shares: int, pieces: int, length: int) -> Iterator[pa.RecordBatch]:
+    """Add up weight times value at every vertex that the edges of a task lead to, by piece."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        first, values = batch.column("value").offsets.to_numpy(), batch.column("value").values.to_numpy()
+        for row, share in enumerate(batch.column("share").to_pylist()):
+            if share not in sums:
+                sums[share] = np.zeros(len(range(share, pieces, shares)) * length)
+            source, target, weight = (np.frombuffer(batch.column(c)[row].as_buffer(), t) for c, t in (("source", "<i4"), ("target", "<i4"), ("weight", "<f8")))
+            np.add.at(sums[share], target, weight * values[first[row]:first[row + 1]][source])
+    for share, total in sums.items():
+        for piece, part in zip(range(share, pieces, shares), total.reshape(-1, length)):
+            yield _piece(piece, part)
+
+
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for piece, part in zip(batch.column("piece").to_pylist(), batch.column("received")):
+            sums[piece] = sums.get(piece, 0.0) + part.values.to_numpy()
+    yield from (_piece(piece, total) for piece, total in sums.items())
+
+
+def _piece(piece: int, received: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([received], pa.list_(pa.float64()))], names=["piece", "received"])
+
+
+def rows(pieces: DataFrame, *columns: str) -> DataFrame:
+    """One row for each vertex, with the given ``columns`` of its piece."""
+    return pieces.select(F.inline(F.arrays_zip(*columns)))
+
+
+class EdgeCells:
+    """Edges ``source, target, weight`` between ``vertices`` (``id``, once each, and other columns), ready to pass on values.
+
+    ``vertices`` then holds the pieces: ``piece`` and an array for each column. With ``both_ways``, edges lead in both directions.
+    Use it in a ``with`` block, which forgets the table's name at the end.
+    """
+
+    def __init__(self, vertices: DataFrame, edges: DataFrame, both_ways: bool = False, size: int = PIECE):
+        self.spark = spark = vertices.sparkSession
+        numbered = store_table(number_rows(vertices, "id", "n"), "numbered-vertices")
+        n = numbered.count()
+        self.pieces = pieces = math.ceil(n / size) or 1
+        self.length = math.ceil(n / pieces)
+        listed = numbered.groupBy((F.col("n") % pieces).cast("int").alias("piece")).agg(F.sort_array(F.collect_list(F.struct("n", *vertices.columns))).alias("v"))
+        self.vertices = store_table(listed.select("piece", *[F.col("v")[c].alias(c) for c in vertices.columns]), "vertices")
+
+        self.buckets = buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.shares = shares = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
+        # Rows go to buckets by the hash of their cell. These numbers of cells have different hashes, so that every bucket gets equally many.
+        found = spark.range(20 * buckets).groupBy(F.pmod(F.hash(F.col("id").cast("int")), F.lit(buckets)).alias("bucket")).agg(F.min("id").alias("id")).orderBy("bucket").collect()
+        self.cells = F.array(*[F.lit(found[i % len(found)]["id"]).cast("int") for i in range(shares * shares)])
+
+        ends = numbered.select("id", "n")
+        edges = edges.join(ends.toDF("source", "a"), "source").join(ends.toDF("target", "b"), "target").select("a", "b", F.col("weight").cast("double").alias("weight"))
+        if both_ways:
+            edges = edges.select(F.inline(F.array(F.struct("a", "b", "weight"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))))
+        piece, to = F.col("a") % pieces, F.col("b") % pieces
+        placed = edges.select(self._cell(to % shares, piece).alias("cell"), (to % shares).cast("int").alias("share"), piece.cast("int").alias("piece"), F.floor(F.col("a") / pieces).cast("int").alias("source"),
+                              (F.floor(to / shares) * self.length + F.floor(F.col("b") / pieces)).cast("int").alias("target"), "weight")
+        packed = placed.repartition(buckets, "cell").sortWithinPartitions("cell", "share", "piece").mapInArrow(_pack, "cell int, share int, piece int, source binary, target binary, weight binary")
+        self.table = f"edges_{uuid.uuid4().hex}"
+        packed.write.format("parquet").bucketBy(buckets, "cell").option("path", f"{new_work_dir(spark, 'edge-cells')}/table").saveAsTable(self.table)
+
+    def _cell(self, share: Column, piece: Column) -> Column:
+        return F.get(self.cells, (share * self.shares + piece % self.shares).cast("int"))
+
+    def __enter__(self) -> EdgeCells:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.spark.sql(f"DROP TABLE {self.table}")  # an external table: its files stay
+
+    def pass_on(self, values: DataFrame, value: str = "x") -> DataFrame:
+        """Pieces ``values`` with ``received``: for each vertex, the sum of weight times ``value`` over the edges that end there."""
+        sent = values.select(F.col("piece").alias("_piece"), F.col(value).alias("value"), F.explode(F.sequence(F.lit(0), F.lit(self.shares - 1))).alias("_share"))
+        sent = sent.select("_piece", "_share", "value", self._cell(F.col("_share"), F.col("_piece")).alias("_cell"))
+        # The smaller side, the values, is hashed. Only the cell is compared as a key: edges are stored by it, and need not be moved.
+        same = (F.col("cell") == F.col("_cell")) & (F.col("piece") - F.col("_piece") == 0) & (F.col("share") - F.col("_share") == 0)
+        carried = self.spark.table(self.table).join(sent.hint("shuffle_hash"), same).select("share", "source", "target", "weight", "value")
+        schema = "piece int, received array<double>"
+        parts = carried.mapInArrow(functools.partial(_carry, shares=self.shares, pieces=self.pieces, length=self.length), schema)
+        received = parts.repartition(min(self.buckets, self.pieces), "piece").mapInArrow(_add, schema).hint("shuffle_hash")
+        # The last place of a piece may be empty.
+        total = F.coalesce(F.slice("received", F.lit(1), F.size(value)), F.transform(value, lambda _: F.lit(0.0)))
+        return values.join(received, "piece", "left").select(*values.columns, total.alias("received"))
