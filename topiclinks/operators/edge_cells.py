@@ -80,11 +80,11 @@ class EdgeCells:
         listed = numbered.groupBy((F.col("n") % pieces).cast("int").alias("piece")).agg(F.sort_array(F.collect_list(F.struct("n", *vertices.columns))).alias("v"))
         self.vertices = store_table(listed.select("piece", *[F.col("v")[c].alias(c) for c in vertices.columns]), "vertices")
 
-        self.buckets = buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.shares = shares = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
-        # Rows go to buckets by the hash of their cell. These numbers of cells have different hashes, so that every bucket gets equally many.
+        self.buckets = buckets = shares * shares
+        # Rows go to buckets by the hash of their cell. These numbers of cells have different hashes, so that every bucket gets one.
         found = spark.range(20 * buckets).groupBy(F.pmod(F.hash(F.col("id").cast("int")), F.lit(buckets)).alias("bucket")).agg(F.min("id").alias("id")).orderBy("bucket").collect()
-        self.cells = F.array(*[F.lit(found[i % len(found)]["id"]).cast("int") for i in range(shares * shares)])
+        self.cells = F.array(*[F.lit(found[i % len(found)]["id"]).cast("int") for i in range(buckets)])
 
         ends = numbered.select("id", "n")
         edges = edges.join(ends.toDF("source", "a"), "source").join(ends.toDF("target", "b"), "target").select("a", "b", F.col("weight").cast("double").alias("weight"))
@@ -110,6 +110,7 @@ class EdgeCells:
         """Pieces ``values`` with ``received``: for each vertex, the sum of weight times ``value`` over the edges that end there."""
         sent = values.select(F.col("piece").alias("_piece"), F.col(value).alias("value"), F.explode(F.sequence(F.lit(0), F.lit(self.shares - 1))).alias("_share"))
         sent = sent.select("_piece", "_share", "value", self._cell(F.col("_share"), F.col("_piece")).alias("_cell"))
+        sent = sent.repartition(self.buckets, "_cell")
         # The smaller side, the values, is hashed. Only the cell is compared as a key: edges are stored by it, and need not be moved.
         same = (F.col("cell") == F.col("_cell")) & (F.col("piece") - F.col("_piece") == 0) & (F.col("share") - F.col("_share") == 0)
         carried = self.spark.table(self.table).join(sent.hint("shuffle_hash"), same).select("share", "source", "target", "weight", "value")
