@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -199,6 +200,28 @@ def test_topic_weights_reach_the_driver_once(spark, monkeypatch):
     assert len(collected) == 1
 
 
+def test_mini_batches_share_a_query(spark, monkeypatch):
+    """Weights are stored after several mini-batches, not after each, and the fit is that of single ones."""
+    kept = _planted_corpus(spark)
+    vectors = topics.tfidf_vectors(kept, text.prune_vocabulary(text.build_vocabulary(kept), 60, min_df=1, max_df=1.0, size=100), 60)
+    stored, store = [], online_lda.store_table
+    monkeypatch.setattr(online_lda, "store_table", lambda df, name: stored.append(name) or store(df, name))
+    together = topics.fit_topics(vectors, 60, k=3, batch_size=10)
+    assert len(stored) == 1 and together.docs_used == 60
+    monkeypatch.setattr(online_lda, "BATCHES_IN_QUERY", 1)
+    assert topics.fit_topics(vectors, 60, k=3, batch_size=10).weights == pytest.approx(together.weights, rel=1e-4)
+
+
+def test_terms_at_the_prior_still_count():
+    """A term that no document had for long weighs as little in every topic; the next document with it must still add all of it."""
+    k, prior = 120, 1 / 120
+    model = online_lda._model_rows(np.arange(2), np.array([np.full(k, prior), np.linspace(1, 2, k)]))
+    document = {"term_id": None, "topics": None, "known": None, "ids": [0, 1], "weights": [0.6, 0.8]}
+    rows = pa.Table.from_pylist([document] + [r | {"ids": [], "weights": []} for r in model.to_pylist()])
+    added = [r for b in online_lda._add_up(iter(rows.to_batches()), prior) for r in b.to_pylist() if not r["old"]]
+    assert [np.frombuffer(r["topics"], "<f4").sum() for r in added] == pytest.approx([0.6, 0.8], rel=1e-4)
+
+
 def test_topics_recover_planted_groups(spark):
     """Documents are made of words of one of three groups, so each group must become one topic."""
     kept = _planted_corpus(spark)
