@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topiclinks.functions import wikilinks
 from topiclinks.operators.anchors import anchor_dictionary
 from topiclinks.operators.categories import category_agreement
-from topiclinks.operators.linked_texts import link_text_similarity
+from topiclinks.operators.linked_texts import link_text_similarity, linked_similarities
 
 ARTICLES = "page_id long, ns int, title string, redirect_title string, text string"
 
@@ -51,3 +51,17 @@ def test_similarity_to_linked_and_to_all(spark):
         assert np.isclose(r.mean_similarity, np.delete(products[r.page_id], r.page_id).mean())
     only = link_text_similarity(vectors.where("page_id = 1"), spark.createDataFrame([], "src long, dst long")).first()
     assert tuple(only) == (1, 0, None, None)
+
+
+def test_groups_of_articles_find_every_link(spark):
+    """A text goes to each group once, however many links it has, and no link between groups is lost."""
+    rng = np.random.default_rng(8)
+    dense = rng.random((30, 20)) * (rng.random((30, 20)) < 0.4)
+    texts = spark.createDataFrame([(i * 7, [int(t) for t in np.flatnonzero(v)], [float(w) for w in v[v > 0]]) for i, v in enumerate(dense)],
+                                  "page_id long, terms array<int>, weights array<double>")
+    links = [(a, b) for a in range(30) for b in range(30) if a != b and (b == 4 or rng.random() < 0.2)]
+    expected = {a * 7: sum(dense[a] @ dense[b] for s, b in links if s == a) for a in {a for a, _ in links}}
+    pairs = spark.createDataFrame([(a * 7, b * 7) for a, b in links], "page_id long, linked long")
+    for group_size in (7, 1000):
+        found = {r.page_id: r.similarity for r in linked_similarities(texts, pairs, group_size).collect()}
+        assert found.keys() == expected.keys() and all(np.isclose(found[a], expected[a]) for a in expected)
