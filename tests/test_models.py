@@ -92,6 +92,25 @@ def test_pagerank_matches_dense_solution(spark, seed):
     assert [got[i] for i in range(n)] == pytest.approx(want, rel=1e-4)
 
 
+def test_pagerank_jumps_ahead_of_slow_changes(spark, monkeypatch):
+    """Two groups of pages with few links between them pass their scores on slowly, but always at the same rate."""
+    edges = [(a, b) for a in range(30) for b in range(30) if a != b and (a // 10 == b // 10 or (a < 20 and b >= 20 and b < 21 + a // 10) or (a >= 20 and b == 0))]
+    pages, n, damping = spark.range(30).withColumnRenamed("id", "page_id"), 30, 0.85
+    matrix = np.zeros((n, n))
+    for a, b in edges:
+        matrix[b, a] += 1
+    matrix /= matrix.sum(axis=0)
+    exact = np.linalg.solve(np.eye(n) - damping * matrix, np.full(n, (1 - damping) / n))
+    steps, pass_on = [], StoredEdges.pass_on
+    monkeypatch.setattr(StoredEdges, "pass_on", lambda *args: steps.append(1) or pass_on(*args))
+    got = {r.page_id: r.score for r in pagerank(pages, spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert [got[i] for i in range(n)] == pytest.approx(exact, rel=1e-4)
+    scores, plain = np.full(n, 1 / n), 0
+    while np.abs(scores / exact - 1).max() > 1e-4:
+        scores, plain = (1 - damping) / n + damping * matrix @ scores, plain + 1
+    assert len(steps) < plain
+
+
 def test_every_run_of_the_link_clustering_job_labels_all_vertices(spark, tmp_path):
     rows = [(a, b, 1.0) for a in range(1, 8) for b in range(a + 1, 8)] + [(9, 10, 1.0), (3, 9, 1.0), (11, 11, 1.0)]
     edges = spark.createDataFrame(rows, "from_page_id long, to_page_id long, sims double")
